@@ -73,12 +73,15 @@ def fill_linear(df: DataFrame, keys: Keys, time: str = "sales_date",
     out = out or value
     v = F.col(value)
     pos = "_pos"
-    fwd = _w(keys, F.col(time).asc())
-    bwd = _w(keys, F.col(time).desc())
+    # Rows are numbered once (date, then value, so repeated dates order the
+    # same way every time) and both passes follow that numbering.
+    fwd = _w(keys, F.col(pos).asc())
+    bwd = _w(keys, F.col(pos).desc())
     point = F.when(v.isNotNull(), F.struct(F.col(pos).alias("i"), v.cast("double").alias("v")))
     running = Window.unboundedPreceding, Window.currentRow
+    numbered = Window.partitionBy(*keys).orderBy(F.col(time).asc(), v.asc_nulls_first())
     staged = (
-        df.withColumn(pos, F.row_number().over(fwd) - 1)
+        df.withColumn(pos, F.row_number().over(numbered) - 1)
         .withColumn("_prev", F.last(point, ignorenulls=True).over(fwd.rowsBetween(*running)))
         .withColumn("_next", F.last(point, ignorenulls=True).over(bwd.rowsBetween(*running)))
     )
@@ -86,7 +89,7 @@ def fill_linear(df: DataFrame, keys: Keys, time: str = "sales_date",
     filled = (
         F.when(v.isNotNull(), v.cast("double"))
         .when(prev.isNull(), F.lit(None).cast("double"))
-        .when(nxt.isNull(), prev["v"])
+        .when(nxt.isNull() | (nxt["i"] == prev["i"]), prev["v"])
         .otherwise(prev["v"] + (nxt["v"] - prev["v"]) * (F.col(pos) - prev["i"]) / (nxt["i"] - prev["i"]))
     )
     return staged.withColumn(out, filled).drop(pos, "_prev", "_next")

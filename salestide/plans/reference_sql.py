@@ -108,9 +108,12 @@ tagged AS (
 
 def _fill(src: str, keys: str, value: str, name: str) -> str:
     """Linear fill by row position within each series of ``keys``."""
-    part = f"PARTITION BY {keys} ORDER BY sales_date"
+    part = f"PARTITION BY {keys} ORDER BY i"
     return f"""
-{name}_pos AS (SELECT *, row_number() OVER ({part}) - 1 AS i FROM {src}),
+{name}_pos AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY sales_date, {value} NULLS FIRST) - 1 AS i
+  FROM {src}
+),
 {name}_nb AS (
   SELECT *,
     last_value(CASE WHEN {value} IS NOT NULL THEN i END IGNORE NULLS)
