@@ -11,8 +11,10 @@ Scale notes: choosing a download is an aggregation over ``fetches`` (one row
 per download, partially aggregated before the shuffle, so a hot workbook is
 harmless). The chosen-download table has one row per workbook-year; it is
 joined to the lines by ``fetch_id`` and adaptive execution broadcasts it only
-when its measured size is under the broadcast threshold. Copies of a line are
-removed with a partially aggregated de-duplication on ``(fetch_id, row_idx)``.
+when its measured size is under the broadcast threshold. Copies of a line
+(identical rows, by the data's promise) are removed with a partially
+aggregated hash ``distinct``, so even a line copied many times collapses
+map-side.
 """
 
 from __future__ import annotations
@@ -37,11 +39,16 @@ GRID_COLUMNS = ["book_id", "sheet_year", "row_idx"] + CELL_COLUMNS
 
 def sheet_grid(lines: DataFrame) -> DataFrame:
     """Every downloaded sheet as a positional grid: one row per distinct
-    ``(fetch_id, row_idx)``, tagged with the sheet year; cells as stored."""
+    ``(fetch_id, row_idx)``, tagged with the sheet year; cells as stored.
+
+    Lines equal in ``(fetch_id, row_idx)`` are identical copies, so a plain
+    ``distinct`` removes them: a hash aggregation on the row, with no sort of
+    the wide rows (keeping the first of each key would force a sort-based
+    aggregation over the text cells)."""
     return (
-        lines.dropDuplicates(["fetch_id", "row_idx"])
-        .select("fetch_id", "book_id", sheet_year("sheet_name").alias("sheet_year"),
-                "row_idx", *CELL_COLUMNS)
+        lines.select("fetch_id", "book_id", sheet_year("sheet_name").alias("sheet_year"),
+                     "row_idx", *CELL_COLUMNS)
+        .distinct()
     )
 
 
@@ -105,8 +112,8 @@ def chosen_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     return (
         lines.select("fetch_id", "book_id", "row_idx", *CELL_COLUMNS)
         .join(picked, "fetch_id")
-        .dropDuplicates(["fetch_id", "row_idx"])
         .select("book_id", "sheet_year", "row_idx", "fetch_id", "vintage", *CELL_COLUMNS)
+        .distinct()
     )
 
 

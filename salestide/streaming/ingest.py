@@ -91,7 +91,7 @@ class LatestSheetUpsert:
             "book_id", "sheet_year", F.col("_best.fetch_id").alias("fetch_id"))
         merged = (
             both.join(best, ["book_id", "sheet_year", "fetch_id"], "left_semi")
-            .dropDuplicates(["book_id", "sheet_year", "row_idx"])
+            .distinct()
             .checkpoint(eager=True)
         )
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
