@@ -64,7 +64,9 @@ def vintage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     values = store_values_by_vintage(Inputs(spark, data_dir)).where(F.col("sales").isNotNull())
     # One group per cell: its vintages, a bounded number (one per month of
     # publication), so the window never holds more than a cell's history.
-    w = Window.partitionBy("book_id", "cat_code", "sales_date").orderBy("vintage")
+    # Ties (a code listed twice in one sheet) order by value, so the pairing
+    # is the same on every run.
+    w = Window.partitionBy("book_id", "cat_code", "sales_date").orderBy("vintage", "sales")
     return (
         values.select("book_id", "cat_code", "sales_date", "vintage", F.col("sales").alias("value"),
                       F.lag("vintage").over(w).alias("prev_vintage"),

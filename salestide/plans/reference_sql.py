@@ -500,6 +500,93 @@ FROM sheet_lines l JOIN books b USING (book_id)
 WHERE l.row_idx BETWEEN b.combined_first AND b.store_last AND NOT ({ALL_OK})
 GROUP BY l.fetch_id, l.book_id"""
 
+# Reconciliation -------------------------------------------------------------------
+
+_STORED_TOTALS = """
+stored_totals AS (
+  SELECT book_id, CAST(year(sales_date) AS INTEGER) AS year, cat_name, CAST(sum(sales) AS BIGINT) AS annual_sales
+  FROM store_months GROUP BY 1, 2, 3
+  UNION
+  SELECT book_id, CAST(year(sales_date) AS INTEGER), cat_name, CAST(sum(sales) AS BIGINT)
+  FROM combined_months GROUP BY 1, 2, 3
+),
+joined AS (
+  SELECT t.book_id, t.year, t.cat_name, t.annual_sales AS annual_sales_source,
+         s.annual_sales AS annual_sales_db
+  FROM totals t JOIN stored_totals s USING (book_id, year, cat_name)
+  WHERE t.annual_sales IS NOT NULL
+)"""
+
+JOIN_TOTALS = EXTRACT_BASE + "," + _STORED_TOTALS + """
+SELECT * FROM joined"""
+
+TOTAL_VARIANCES = EXTRACT_BASE + "," + _STORED_TOTALS + """
+SELECT *, true AS is_variance FROM joined
+WHERE annual_sales_source IS DISTINCT FROM annual_sales_db"""
+
+_COUNTS = """,
+c_expected AS (SELECT count(*) AS n FROM combined_long),
+c_actual AS (
+  SELECT count(*) AS n FROM combined_months
+  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM combined_long)
+),
+s_expected AS (SELECT count(*) FILTER (WHERE action <> 'drop') AS n FROM tagged),
+s_actual AS (
+  SELECT count(*) AS n FROM store_months
+  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM store_long)
+),
+v_actual AS (
+  SELECT count(*) AS n FROM joined
+  WHERE annual_sales_source IS DISTINCT FROM annual_sales_db
+    AND (book_id, year) IN (SELECT (book_id, year(sales_date)) FROM store_long
+                            UNION SELECT (book_id, year(sales_date)) FROM combined_long)
+)"""
+
+CHECK_COMBINED_COUNT = EXTRACT_BASE + "," + _STORED_TOTALS + _COUNTS + """
+SELECT 'combined_count' AS "check", e.n AS expected, a.n AS actual, e.n = a.n AS passed
+FROM c_expected e, c_actual a"""
+
+CHECK_STORE_COUNT = EXTRACT_BASE + "," + _STORED_TOTALS + _COUNTS + """
+SELECT 'store_count' AS "check", e.n AS expected, a.n AS actual, e.n = a.n AS passed
+FROM s_expected e, s_actual a"""
+
+VALIDATE_SOURCE_ONLY = EXTRACT_BASE + "," + _STORED_TOTALS + _COUNTS + """
+SELECT 'combined_count' AS "check", e.n AS expected, a.n AS actual, e.n = a.n AS passed
+FROM c_expected e, c_actual a
+UNION ALL
+SELECT 'store_count', e.n, a.n, e.n = a.n FROM s_expected e, s_actual a
+UNION ALL
+SELECT 'total_variances', 0, v.n, v.n = 0 FROM v_actual v"""
+
+VINTAGE_REVISIONS = """
+WITH candidates AS (
+  SELECT book_id, TRY_CAST(trim(sheet_name, ' ') AS INTEGER) AS sheet_year, fetch_id, vintage, fetched_at
+  FROM fetches
+  WHERE http_status = 200 AND fetch_id IN (SELECT DISTINCT fetch_id FROM sheet_lines)
+),
+per_vintage AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id, sheet_year, vintage
+                                 ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM candidates) WHERE rn = 1
+),""" + _lines_of("per_vintage", "v_lines").lstrip("\n") + "," + _blocks("v_lines", "v_data") + f""",
+v_store AS (
+  SELECT r.book_id, trim(r.c0, ' ') AS cat_code, r.vintage,
+         make_date(r.sheet_year, m.m, 1) AS sales_date,
+         {_num(f'list_extract({MONTH_LIST.replace("c", "r.c")}, m.m)')} AS sales
+  FROM v_data r CROSS JOIN (SELECT unnest(range(1, 13)) AS m) m
+  WHERE r.block = 'store' AND {" AND ".join(_ok(f"r.{c}") for c in MONTH_CELLS)}
+),
+paired AS (
+  SELECT book_id, cat_code, sales_date, vintage, sales AS value,
+         lag(vintage) OVER w AS prev_vintage, lag(sales) OVER w AS prev_value
+  FROM v_store WHERE sales IS NOT NULL
+  WINDOW w AS (PARTITION BY book_id, cat_code, sales_date ORDER BY vintage, sales)
+)
+SELECT book_id, cat_code, sales_date, vintage, prev_vintage, value, prev_value,
+       value - prev_value AS revision
+FROM paired WHERE prev_vintage IS NOT NULL"""
+
 QUERIES: dict[str, str] = {
     "latest_sheet_selection": LATEST_SHEET_SELECTION,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES,
@@ -558,4 +645,10 @@ QUERIES: dict[str, str] = {
     "stream_sheet_ingest": STREAM_SHEET_INGEST,
     "stream_download_monitor": STREAM_DOWNLOAD_MONITOR,
     "stream_bad_line_counts": STREAM_BAD_LINE_COUNTS,
+    "join_totals": JOIN_TOTALS,
+    "total_variances": TOTAL_VARIANCES,
+    "check_combined_count": CHECK_COMBINED_COUNT,
+    "check_store_count": CHECK_STORE_COUNT,
+    "validate_source_only": VALIDATE_SOURCE_ONLY,
+    "vintage_revisions": VINTAGE_REVISIONS,
 }
