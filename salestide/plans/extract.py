@@ -27,7 +27,8 @@ class Extraction:
     """The lazily built frames of one extraction run."""
 
     chosen: DataFrame          # chosen download per (book_id, sheet_year)
-    rows: DataFrame            # readable block rows of the chosen sheets
+    selected: DataFrame        # lines of the newest sheets, year in progress included
+    rows: DataFrame            # readable block rows of the finished sheets
     combined: DataFrame        # long roll-up rows
     store: DataFrame           # long store rows
     totals: DataFrame          # published annual totals, NULLs included
@@ -36,13 +37,19 @@ class Extraction:
 def extraction(inputs: Inputs, *, year_from: int | None = None,
                year_to: int | None = None) -> Extraction:
     """Choose sheets (skipping the year in progress), drop unreadable lines
-    and unpivot both blocks."""
-    chosen = sheets.choose_sheets(inputs.sheet_lines, inputs.fetches,
+    and unpivot both blocks.
+
+    The newest lines of every sheet are selected once (``selected``); the
+    finished sheets are a filter of them, so quarantine and extraction can
+    share one scan of the sheet lines."""
+    chosen = sheets.choose_sheets(inputs.sheet_lines, inputs.fetches, skip_in_progress=False,
                                   year_from=year_from, year_to=year_to)
     selected = sheets.chosen_lines(inputs.sheet_lines, chosen)
-    rows = sheets.readable_block_rows(selected, inputs.books)
+    finished = selected.where(~sheets.in_progress())
+    rows = sheets.readable_block_rows(finished, inputs.books)
     return Extraction(
-        chosen=chosen,
+        chosen=chosen.where(~sheets.in_progress()),
+        selected=selected,
         rows=rows,
         combined=sheets.unpivot_combined(rows),
         store=sheets.unpivot_store(rows),

@@ -68,6 +68,12 @@ def _rank(vintage: str = "vintage") -> Column:
     return F.struct(F.col(vintage), F.col("fetched_at"), F.col("fetch_id"))
 
 
+def in_progress() -> Column:
+    """True for a sheet whose vintage lies in the sheet's own year before
+    December: that year was not finished when it was downloaded."""
+    return (F.year("vintage") == F.col("sheet_year")) & (F.month("vintage") != 12)
+
+
 def choose_sheets(lines: DataFrame, fetches: DataFrame, *,
                   year_from: int | None = None, year_to: int | None = None,
                   skip_in_progress: bool = True) -> DataFrame:
@@ -85,8 +91,7 @@ def choose_sheets(lines: DataFrame, fetches: DataFrame, *,
         .select("book_id", "sheet_year", "best.fetch_id", "best.vintage", "best.fetched_at")
     )
     if skip_in_progress:
-        in_progress = (F.year("vintage") == F.col("sheet_year")) & (F.month("vintage") != 12)
-        best = best.where(~in_progress)
+        best = best.where(~in_progress())
     if year_from is not None:
         best = best.where(F.col("sheet_year") >= year_from)
     if year_to is not None:
