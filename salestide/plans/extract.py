@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cells import cell_to_sales, clean_code, clean_name, month_start
 from ..sources import sheets
 from ..sources.tables import Inputs
 
@@ -147,17 +148,24 @@ def drop_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_frame(ex: Extraction) -> DataFrame:
-    """All three outputs of an extraction in one long frame, tagged by kind."""
-    combined = ex.combined.select(
-        F.lit("combined").alias("kind"), "book_id", F.col("sheet_year").alias("year"),
-        F.lit(None).cast("string").alias("cat_code"), "cat_name", "sales_date", "sales")
-    store = ex.store.select(
-        F.lit("store").alias("kind"), "book_id", F.col("sheet_year").alias("year"),
-        "cat_code", "cat_name", "sales_date", "sales")
-    totals = ex.totals.select(
-        F.lit("total").alias("kind"), "book_id", "year", "cat_code", "cat_name",
-        F.lit(None).cast("date").alias("sales_date"), F.col("annual_sales").alias("sales"))
-    return combined.unionByName(store).unionByName(totals)
+    """All three outputs of an extraction in one long frame, tagged by kind.
+
+    Each readable line emits its twelve month rows and its total row in one
+    generator, so the lines are read and parsed once, with no union."""
+    is_store = F.col("block") == "store"
+    kind = F.when(is_store, F.lit("store")).otherwise(F.lit("combined"))
+    months = [
+        F.struct(kind.alias("kind"), month_start("sheet_year", m).alias("sales_date"),
+                 cell_to_sales(f"m{m:02d}").alias("sales"))
+        for m in range(1, 13)
+    ]
+    total = F.struct(F.lit("total").alias("kind"), F.lit(None).cast("date").alias("sales_date"),
+                     cell_to_sales("total").alias("sales"))
+    return ex.rows.select(
+        "book_id", F.col("sheet_year").alias("year"),
+        F.when(is_store, clean_code("code")).alias("cat_code"), clean_name("name").alias("cat_name"),
+        F.inline(F.array(*months, total)),
+    ).select("kind", "book_id", "year", "cat_code", "cat_name", "sales_date", "sales")
 
 
 def extract_sales(spark: SparkSession, data_dir: str) -> DataFrame:
