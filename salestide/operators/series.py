@@ -73,15 +73,15 @@ def fill_linear(df: DataFrame, keys: Keys, time: str = "sales_date",
     out = out or value
     v = F.col(value)
     pos = "_pos"
-    # Rows are numbered once (date, then value, so repeated dates order the
-    # same way every time) and both passes follow that numbering.
-    fwd = _w(keys, F.col(pos).asc())
-    bwd = _w(keys, F.col(pos).desc())
+    # Rows are ordered by date, then value (NULLs first), so repeated dates
+    # order the same way every time; the backward pass uses the exact reverse
+    # order. Numbering and the forward pass share one sort.
+    fwd = Window.partitionBy(*keys).orderBy(F.col(time).asc(), v.asc_nulls_first())
+    bwd = Window.partitionBy(*keys).orderBy(F.col(time).desc(), v.desc_nulls_last())
     point = F.when(v.isNotNull(), F.struct(F.col(pos).alias("i"), v.cast("double").alias("v")))
     running = Window.unboundedPreceding, Window.currentRow
-    numbered = Window.partitionBy(*keys).orderBy(F.col(time).asc(), v.asc_nulls_first())
     staged = (
-        df.withColumn(pos, F.row_number().over(numbered) - 1)
+        df.withColumn(pos, F.row_number().over(fwd) - 1)
         .withColumn("_prev", F.last(point, ignorenulls=True).over(fwd.rowsBetween(*running)))
         .withColumn("_next", F.last(point, ignorenulls=True).over(bwd.rowsBetween(*running)))
     )
