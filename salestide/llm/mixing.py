@@ -64,16 +64,17 @@ def plan_mix(docs: DataFrame, seed: int = 17, weights=WEIGHTS, max_repeats=MAX_R
     empty table gives an empty result.
     """
     added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*added).withColumn("size", word_count(F.col("text")))
+    # 52 bits of the hash as a number in [0, 1); taken here, so that the text
+    # need not pass the join when the caller doesn't ask for it.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) / F.lit(float(1 << 52))
+    sized = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "_draw": draw})
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "_source")
     # Adaptive execution broadcasts the few sources from their measured size.
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    # 52 bits of the hash as a number in [0, 1).
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) / F.lit(float(1 << 52))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return joined.withColumn("copies", copies.cast("int"))
+    copies = F.floor(rate) + F.when(F.col("_draw") < rate - F.floor(rate), 1).otherwise(0)
+    return joined.withColumn("copies", copies.cast("int")).drop("_draw")
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, weights=WEIGHTS, max_repeats=MAX_REPEATS) -> DataFrame:

@@ -96,3 +96,27 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield Block(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row])
         row = stop
+
+
+def word_runs(block: Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``n`` words: document, hash and occurrence of each; and a hash of each document's words.
+
+    A document with fewer words has one run of all of them, and one without
+    words has none. Occurrences count equal runs of a document from 0.
+    """
+    doc, word = block.words()
+    prefix = np.zeros(len(word) + 1, np.uint64)
+    np.cumsum(mix(word) * powers(BASE, len(word)), out=prefix[1:])
+    bounds = np.searchsorted(doc, np.arange(len(block) + 1))
+    whole = span_hashes(prefix, bounds[:-1], bounds[1:]) + np.diff(bounds).astype(np.uint64)
+    stop = bounds[1:][doc]
+    starts = np.arange(len(word))
+    starts = starts[(starts + n <= stop) | (starts == bounds[:-1][doc])]
+    doc = doc[starts]
+    run = span_hashes(prefix, starts, np.minimum(starts + n, bounds[1:][doc]))
+    order = np.lexsort((run, doc))
+    doc, run = doc[order], run[order]
+    first = np.ones(len(run), bool)
+    first[1:] = (run[1:] != run[:-1]) | (doc[1:] != doc[:-1])
+    at = np.arange(len(run))
+    return doc, run, at - np.maximum.accumulate(np.where(first, at, 0)), whole
