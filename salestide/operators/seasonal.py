@@ -84,16 +84,16 @@ def _seasonal(df: DataFrame, keys: Keys, value: str, period: int, model: str,
               valid, prefix: str) -> DataFrame:
     x = F.col(value).cast("double")
     t = F.col("trend")
-    detrended = F.when(valid, x - t if model == "additive" else x / t)
+    detrended = F.when(valid, x - t if model == "additive" else F.try_divide(x, t))
     phase_w = Window.partitionBy(*keys, F.col("_i") % period)
     whole = Window.partitionBy(*keys)
     pa = f"_{prefix}_phase"
     df = df.withColumn(pa, F.avg(detrended).over(phase_w))
     centre = F.sum(F.when(F.col("_i") < period, F.col(pa))).over(whole) / period
-    seasonal = F.col(pa) - centre if model == "additive" else F.col(pa) / centre
+    seasonal = F.col(pa) - centre if model == "additive" else F.try_divide(F.col(pa), centre)
     seasonal_col, resid_col = f"{prefix}seasonal", f"{prefix}resid"
     df = df.withColumn(seasonal_col, F.when(valid, seasonal))
-    resid = x - t - F.col(seasonal_col) if model == "additive" else x / t / F.col(seasonal_col)
+    resid = x - t - F.col(seasonal_col) if model == "additive" else F.try_divide(F.try_divide(x, t), F.col(seasonal_col))
     return df.withColumn(resid_col, F.when(valid, resid)).drop(pa)
 
 

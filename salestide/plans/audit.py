@@ -41,6 +41,14 @@ def download_summary(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def vintage_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook and vintage, how many values were compared with an
+    earlier vintage, how many of them changed, and by how much in total."""
+    return vintage_revisions(spark, data_dir).groupBy("book_id", "vintage").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.count_if(F.col("revision") != 0).alias("n_changed"),
+        F.sum(F.abs("revision")).alias("total_abs_revision"))
+
+
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of each workbook's downloads."""
     i = Inputs(spark, data_dir)

@@ -23,12 +23,14 @@ def _years(df: DataFrame) -> DataFrame:
     return df.select("book_id", F.year("sales_date").alias("year")).distinct()
 
 
-def _in_scope(stored: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Stored rows whose (book_id, year) the extraction covers."""
-    return (
-        stored.withColumn("year", F.year("sales_date"))
-        .join(_years(extracted), ["book_id", "year"], "left_semi")
-    )
+def covered_years(ex: Extraction) -> DataFrame:
+    """Every (book_id, year) of which the extraction has a row."""
+    return _years(ex.store).unionByName(_years(ex.combined)).distinct()
+
+
+def _in_scope(stored: DataFrame, years: DataFrame) -> DataFrame:
+    """Stored rows of the given workbook-years."""
+    return stored.withColumn("year", F.year("sales_date")).join(years, ["book_id", "year"], "left_semi")
 
 
 def joined_totals(ex: Extraction, store: DataFrame, combined: DataFrame) -> DataFrame:
@@ -44,24 +46,25 @@ def variance_rows(ex: Extraction, store: DataFrame, combined: DataFrame) -> Data
     return checks.variances(joined_totals(ex, store, combined))
 
 
-def combined_count(ex: Extraction, combined: DataFrame) -> DataFrame:
+def combined_count(ex: Extraction, combined: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Stored against extracted roll-up rows, in all covered years or ``years``."""
     return checks.count_check(
         "combined_count", expected=[(ex.combined, 1)],
-        actual=[(_in_scope(combined, ex.combined), 1)])
+        actual=[(_in_scope(combined, covered_years(ex) if years is None else years), 1)])
 
 
-def store_count(ex: Extraction, store: DataFrame) -> DataFrame:
+def store_count(ex: Extraction, store: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Stored against extracted and kept store rows, in all covered years or ``years``."""
     dropped = gaps.with_actions(ex.store, fill=False).where(F.col("action") == "drop")
     return checks.count_check(
         "store_count", expected=[(ex.store, 1), (dropped, -1)],
-        actual=[(_in_scope(store, ex.store), 1)])
+        actual=[(_in_scope(store, covered_years(ex) if years is None else years), 1)])
 
 
 def validation_report(ex: Extraction, store: DataFrame, combined: DataFrame) -> DataFrame:
     """The three load checks: roll-up rows, store rows and total variances,
     each within the workbook-years the extraction covers."""
-    scope = _years(ex.store).unionByName(_years(ex.combined)).distinct()
-    variances = variance_rows(ex, store, combined).join(scope, ["book_id", "year"], "left_semi")
+    variances = variance_rows(ex, store, combined).join(covered_years(ex), ["book_id", "year"], "left_semi")
     return (
         combined_count(ex, combined)
         .unionByName(store_count(ex, store))
@@ -69,6 +72,15 @@ def validation_report(ex: Extraction, store: DataFrame, combined: DataFrame) ->
     )
 
 
+def replaced_rows_report(ex: Extraction, store: DataFrame, combined: DataFrame) -> DataFrame:
+    """The row counts of the workbook-years that a load replaces in each table.
+
+    Unlike the full report it leaves out years of which the extraction has
+    rows for the other table only: those keep their older rows.
+    """
+    return combined_count(ex, combined, _years(ex.combined)).unionByName(store_count(ex, store, _years(ex.store)))
+
+
 # Jobs --------------------------------------------------------------------------
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -528,12 +528,14 @@ _COUNTS = """,
 c_expected AS (SELECT count(*) AS n FROM combined_long),
 c_actual AS (
   SELECT count(*) AS n FROM combined_months
-  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM combined_long)
+  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM combined_long
+                                        UNION SELECT (book_id, year(sales_date)) FROM store_long)
 ),
 s_expected AS (SELECT count(*) FILTER (WHERE action <> 'drop') AS n FROM tagged),
 s_actual AS (
   SELECT count(*) AS n FROM store_months
-  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM store_long)
+  WHERE (book_id, year(sales_date)) IN (SELECT (book_id, year(sales_date)) FROM combined_long
+                                        UNION SELECT (book_id, year(sales_date)) FROM store_long)
 ),
 v_actual AS (
   SELECT count(*) AS n FROM joined

@@ -9,6 +9,7 @@ so nothing is lost or doubled across restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,12 @@ _LATEST_SCHEMA = T.StructType(
 
 def landing_stream(spark: SparkSession, folder: str, table: str,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Files of one table (``<table>*.parquet``) in ``folder`` as a stream,
-    read under the table's fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """One table in ``folder`` as a stream, read under its fixed schema: the
+    files ``<table>*.parquet``, and the part files in folders of such names."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 @dataclass
@@ -63,12 +64,17 @@ class LatestSheetUpsert:
     checkpointed and written with dynamic partition overwrite. Ranks only
     grow, so a late, older vintage never replaces a newer one, and replaying
     a batch gives the same partitions.
+
+    ``fetches`` returns the download records as they are now. Lines whose
+    record has not arrived wait beside the result, in one folder per batch,
+    and come back with the next batch.
     """
 
-    def __init__(self, spark: SparkSession, fetches: DataFrame, result: str):
+    def __init__(self, spark: SparkSession, fetches: Callable[[], DataFrame], result: str):
         self.spark = spark
-        self.fetches = fetches.where(F.col("http_status") == 200).select("fetch_id", "vintage")
+        self.fetches = fetches
         self.result = result
+        self.waiting = f"{result}-waiting"
 
     def current(self) -> DataFrame:
         return self.spark.read.schema(_LATEST_SCHEMA).parquet(self.result)
@@ -78,8 +84,16 @@ class LatestSheetUpsert:
          .partitionBy("book_id", "sheet_year").parquet(self.result))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            batch = batch.unionByName(
+                self.spark.read.schema(batch.schema).parquet(f"{self.waiting}/batch={batch_id - 1}"))
+        fetches = self.fetches().select("fetch_id", "vintage", "http_status")
+        # The batch is read several times below, its files only once.
+        batch = batch.checkpoint(eager=True)
+        (batch.join(fetches, "fetch_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{self.waiting}/batch={batch_id}"))
         arrived = (
-            batch.join(self.fetches, "fetch_id")
+            batch.join(fetches.where(F.col("http_status") == 200), "fetch_id")
             .select("book_id", sheet_year("sheet_name").alias("sheet_year"), "row_idx",
                     "fetch_id", "vintage", "fetched_at", *CELL_COLUMNS)
         )
@@ -98,7 +112,7 @@ class LatestSheetUpsert:
          .partitionBy("book_id", "sheet_year").parquet(self.result))
 
 
-def start_sheet_ingest(spark: SparkSession, landing: str, fetches: DataFrame, paths: StreamPaths,
+def start_sheet_ingest(spark: SparkSession, landing: str, fetches: Callable[[], DataFrame], paths: StreamPaths,
                        files_per_batch: int | None = None, available_now: bool = True):
     """Start the streaming ingest of sheet lines landing in ``landing``."""
     sink = LatestSheetUpsert(spark, fetches, paths.result)
@@ -113,9 +127,9 @@ def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sheet lines of ``data_dir`` to the end and return the
     resulting newest-vintage lines."""
     paths = StreamPaths.fresh(spark, "sheet-ingest")
-    query = start_sheet_ingest(spark, data_dir, read_table(spark, data_dir, "fetches"), paths)
-    query.awaitTermination()
-    return LatestSheetUpsert(spark, read_table(spark, data_dir, "fetches"), paths.result).current().select(*LATEST_COLUMNS)
+    fetches = lambda: read_table(spark, data_dir, "fetches")
+    start_sheet_ingest(spark, data_dir, fetches, paths).awaitTermination()
+    return LatestSheetUpsert(spark, fetches, paths.result).current().select(*LATEST_COLUMNS)
 
 
 # Download monitor ------------------------------------------------------------------

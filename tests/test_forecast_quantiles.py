@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from salestide.plans.forecast import seasonal_growth_forecast
+from salestide.plans.forecast import forecast_errors, seasonal_growth_forecast
 from salestide.plans.reports import approx_change_quantiles, change_same_month_last_year
 
 KEYS = ["book_id", "cat_code"]
@@ -37,11 +37,21 @@ def test_forecast_beats_naive_on_held_out_year(spark):
     assert err.mean() < naive.mean() / 3
 
 
-def test_short_series_get_no_forecast(spark):
+def test_short_series_say_why_they_have_no_forecast(spark):
     rng = np.random.default_rng(1)
     df = spark.createDataFrame(seasonal_series(23, 0.0, "S", rng),
                                "book_id long, cat_code string, sales_date date, sales double")
-    assert seasonal_growth_forecast(df, KEYS).count() == 0
+    rows = seasonal_growth_forecast(df, KEYS).collect()
+    assert [(r["status"], r["forecast"]) for r in rows] == [("too_short", None)]
+
+
+def test_forecast_errors_against_hand_made_values(spark):
+    rows = [(1, "A", dt.date(y, m, 1), 125 if y == 2020 else 100) for y in (2018, 2019, 2020) for m in range(1, 13)]
+    rows += [(1, "B", dt.date(2020, 1, 1), 5)]
+    df = spark.createDataFrame(rows, "book_id long, cat_code string, sales_date date, sales long")
+    found = {r["cat_code"]: r for r in forecast_errors(df).collect()}
+    assert (found["A"]["n_months"], found["A"]["error"], found["A"]["baseline_error"]) == (12, 0.2, 0.2)
+    assert (found["B"]["n_months"], found["B"]["error"], found["B"]["baseline_error"]) == (1, None, None)
 
 
 def test_quantiles_are_members_within_rank_bound(spark, small_dir):

@@ -7,6 +7,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salestide.operators import seasonal
 
@@ -87,3 +88,12 @@ def test_invalid_series_get_status(spark):
     zero = out[out["cat_code"] == "zero"]
     assert zero["seasonal_mul"].isna().all() and zero["seasonal_add"].notna().all()
     assert out[out["cat_code"] != "zero"][["trend", "seasonal_add"]].isna().all().all()
+
+
+def test_trend_of_zero_leaves_the_other_series_alone(spark):
+    # The extended trend of the first series is exactly 0 at its start.
+    odd = [i + 3 if i % 12 == 0 else i - 3 if i % 12 == 6 else i for i in range(36)]
+    df = frame(spark, odd).union(frame(spark, [v + 10 for v in odd], "B"))
+    df = df.withColumn("sales", F.greatest("sales", F.lit(0.5)))
+    assert seasonal.decompose(df, KEYS).count() == 72
+    assert len(seasonal.decompose(df, KEYS).collect()) == 72

@@ -32,7 +32,7 @@ def test_sheet_ingest_survives_restart(spark, small_dir, scratch):
     os.makedirs(landing)
     land_in_pieces(small_dir, "sheet_lines", landing, 4)
     paths = ingest.StreamPaths(os.path.join(scratch, "result"), os.path.join(scratch, "ck"))
-    fetches = read_table(spark, small_dir, "fetches")
+    fetches = lambda: read_table(spark, small_dir, "fetches")
     # First run takes two files, then stops; the restart picks up the rest.
     q = ingest.start_sheet_ingest(spark, landing, fetches, paths, files_per_batch=1, available_now=False)
     while len(q.recentProgress) < 2:
@@ -58,3 +58,24 @@ def test_bad_line_counts_count_each_line_once(spark):
     rows = [(1, 7, 5, 1, 1, "x", 0), (1, 7, 5, 1, 1, "x", 1), (1, 7, 6, 2, 3, "#VALUE!", 1)]
     counts = ingest.bad_line_counts(spark.createDataFrame(rows, ingest.QUARANTINE_SCHEMA)).collect()
     assert [(r["fetch_id"], r["book_id"], r["n_bad_lines"]) for r in counts] == [(1, 7, 2)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    for table in ("sheet_lines", "fetches", "books"):
+        read_table(spark, small_dir, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (ingest.stream_sheet_ingest, ingest.stream_download_monitor, ingest.stream_bad_line_counts):
+        got, want = job(spark, scratch).toPandas(), job(spark, small_dir).toPandas()
+        assert len(got) and compare(got, want) == []
+
+
+def test_lines_wait_for_their_download_record(spark, small_dir, scratch):
+    fetches = read_table(spark, small_dir, "fetches")
+    lines = read_table(spark, small_dir, "sheet_lines")
+    known = [fetches.where("fetch_id % 2 = 0")]
+    sink = ingest.LatestSheetUpsert(spark, lambda: known[0], f"{scratch}/result")
+    sink.ensure_table()
+    sink(lines, 0)
+    known[0] = fetches
+    sink(lines.limit(0), 1)
+    want = extract.latest_sheet_selection(spark, small_dir)
+    assert compare(sink.current().select(*ingest.LATEST_COLUMNS).toPandas(), want.toPandas()) == []
