@@ -7,9 +7,9 @@ written as one text with its turns marked and the assistant's words listed
 for the loss.
 
 In the text, a turn is ``### role: text</turn>`` and a newline. A backslash
-stands before every backslash, ``#``, ``<`` and ``:`` inside a role, and
-before every backslash, ``#`` and ``<`` inside a message, so nobody can write
-a marker, and dropping those backslashes gives back the original.
+stands before every backslash and ``#``, before a slash that follows ``<``,
+and in a role before ``:``. So nobody can write a marker, and dropping those
+backslashes gives back the original.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ LEARNED_ROLE = "assistant"
 
 
 def escape(text: Column) -> Column:
-    """Put a backslash before each backslash, ``#`` and ``<``."""
-    return F.regexp_replace(text, r"([\\#<])", r"\\$1")
+    """Put a backslash into everything that could be read as a marker."""
+    return F.regexp_replace(text, r"([\\#]|(?<=<)/)", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
