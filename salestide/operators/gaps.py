@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cells import round_half_away
+from ..session import checkpoint_root
+from .checks import count_check, require_passed
 from .series import fill_linear
 
 SERIES = ["book_id", "cat_code"]
@@ -66,13 +68,38 @@ def with_actions(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int
     return df.drop("_year")
 
 
+def without_dropped(labelled: DataFrame) -> DataFrame:
+    """The cleaned rows among those that ``with_actions`` labelled."""
+    return labelled.where(F.col("action") != "drop").select(
+        *SERIES, "cat_name", "sales_date", F.col("patched").alias("sales"))
+
+
 def clean(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int = 5) -> DataFrame:
     """Interpolate small gaps, keep mid-size gaps and drop sparse years."""
-    return (
-        with_actions(store_rows, interpolate_max, drop_min)
-        .where(F.col("action") != "drop")
-        .select(*SERIES, "cat_name", "sales_date", F.col("patched").alias("sales"))
-    )
+    return without_dropped(with_actions(store_rows, interpolate_max, drop_min))
+
+
+def drop_accounting(store_rows: DataFrame, cleaned: DataFrame, drop_min: int = 5) -> DataFrame:
+    """Check that cleaning removed exactly the rows of the sparse category-years."""
+    sparse = store_rows.groupBy(*SERIES, F.year("sales_date").alias("year")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("sales").isNull()).alias("n_missing")).where(
+        F.col("n_missing") >= drop_min)
+    dropped = sparse.select(F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    return count_check("drop_accounting", expected=[(dropped, 1)], actual=[(store_rows, 1), (cleaned, -1)])
+
+
+def audited_clean(store_rows: DataFrame, interpolate_max: int = 3,
+                  drop_min: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The cleaned rows and the report of the gaps that were filled or dropped.
+
+    Fails when the rows removed differ from the rows marked for dropping. The
+    labelled rows are checkpointed, so the sheets are read once for all three.
+    """
+    checkpoint_root(store_rows.sparkSession)
+    labelled = with_actions(store_rows, interpolate_max, drop_min).checkpoint(eager=True)
+    cleaned = without_dropped(labelled)
+    require_passed(drop_accounting(labelled, cleaned, drop_min))
+    return cleaned, gap_runs(triage(labelled, interpolate_max, drop_min))
 
 
 def gap_runs(triaged: DataFrame, actions: tuple[str, ...] = ("interpolate", "drop")) -> DataFrame:

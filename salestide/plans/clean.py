@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gaps
-from ..operators.checks import count_check
+from ..session import new_work_dir
 from ..sources.tables import Inputs
 from .extract import extraction
 
@@ -30,8 +30,13 @@ def gap_triage(spark: SparkSession, data_dir: str, interpolate_max: int = 3,
 
 def clean_store_sales(spark: SparkSession, data_dir: str, interpolate_max: int = 3,
                       drop_min: int = 5) -> DataFrame:
-    """Interpolate small gaps, keep four-month gaps, drop sparse years."""
-    return gaps.clean(_store(spark, data_dir), interpolate_max, drop_min)
+    """Interpolate small gaps, keep four-month gaps, drop sparse years.
+
+    The report of filled and dropped gaps is written to a folder of its own
+    under the session's checkpoint folder."""
+    cleaned, report = gaps.audited_clean(_store(spark, data_dir), interpolate_max, drop_min)
+    report.write.parquet(f"{new_work_dir(spark, 'clean')}/gap_report")
+    return cleaned
 
 
 def patch_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +115,4 @@ def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_drop_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by cleaning must equal rows in groups marked 'drop'."""
     store = _store(spark, data_dir)
-    dropped = gaps.with_actions(store, fill=False).where(F.col("action") == "drop")
-    cleaned = gaps.clean(store)
-    removed = [(store, 1), (cleaned, -1)]
-    return count_check("drop_accounting", expected=[(dropped, 1)], actual=removed)
+    return gaps.drop_accounting(store, gaps.clean(store))
