@@ -2,9 +2,9 @@
 
 Sheet lines and download records arrive as files in a landing folder, in any
 order. Each job is a streaming query with a checkpoint folder, so a stopped
-job restarts from its last committed micro-batch; every sink write is
-idempotent per micro-batch (a replayed batch rewrites the same partitions),
-so nothing is lost or doubled across restarts.
+job restarts from its last committed micro-batch. Sinks only add rows, and the
+readers of their tables count a row once however often it was written, so a
+replayed batch loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -58,12 +58,8 @@ class LatestSheetUpsert:
     the best download seen so far (newest vintage, then latest download,
     then largest id).
 
-    The result table is partitioned by ``(book_id, sheet_year)``. A batch
-    only touches the pairs it brings lines for: their new content (kept
-    lines of the current best download, or the lines of a better one) is
-    checkpointed and written with dynamic partition overwrite. Ranks only
-    grow, so a late, older vintage never replaces a newer one, and replaying
-    a batch gives the same partitions.
+    Each batch adds its lines, and ``current`` picks those of the best
+    downloads, so a late, older vintage never replaces a newer one.
 
     ``fetches`` returns the download records as they are now. Lines whose
     record has not arrived wait beside the result, in one folder per batch,
@@ -77,11 +73,14 @@ class LatestSheetUpsert:
         self.waiting = f"{result}-waiting"
 
     def current(self) -> DataFrame:
-        return self.spark.read.schema(_LATEST_SCHEMA).parquet(self.result)
+        lines = self.spark.read.schema(_LATEST_SCHEMA).parquet(self.result)
+        rank = F.struct("vintage", "fetched_at", "fetch_id")
+        best = lines.groupBy("book_id", "sheet_year").agg(F.max(rank).alias("_best")).select(
+            "book_id", "sheet_year", F.col("_best.fetch_id").alias("fetch_id"))
+        return lines.join(best, ["book_id", "sheet_year", "fetch_id"], "left_semi").distinct()
 
     def ensure_table(self) -> None:
-        (self.spark.createDataFrame([], _LATEST_SCHEMA).write.mode("append")
-         .partitionBy("book_id", "sheet_year").parquet(self.result))
+        self.spark.createDataFrame([], _LATEST_SCHEMA).write.mode("append").parquet(self.result)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
@@ -91,25 +90,13 @@ class LatestSheetUpsert:
         # The batch is read several times below, its files only once.
         batch = batch.checkpoint(eager=True)
         (batch.join(fetches, "fetch_id", "left_anti")
-         .write.mode("overwrite").parquet(f"{self.waiting}/batch={batch_id}"))
+         .write.mode("append").parquet(f"{self.waiting}/batch={batch_id}"))
         arrived = (
             batch.join(fetches.where(F.col("http_status") == 200), "fetch_id")
             .select("book_id", sheet_year("sheet_name").alias("sheet_year"), "row_idx",
                     "fetch_id", "vintage", "fetched_at", *CELL_COLUMNS)
         )
-        touched = arrived.select("book_id", "sheet_year").distinct()
-        stored = self.current().join(touched, ["book_id", "sheet_year"], "left_semi")
-        both = stored.unionByName(arrived)
-        rank = F.struct("vintage", "fetched_at", "fetch_id")
-        best = both.groupBy("book_id", "sheet_year").agg(F.max(rank).alias("_best")).select(
-            "book_id", "sheet_year", F.col("_best.fetch_id").alias("fetch_id"))
-        merged = (
-            both.join(best, ["book_id", "sheet_year", "fetch_id"], "left_semi")
-            .distinct()
-            .checkpoint(eager=True)
-        )
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("book_id", "sheet_year").parquet(self.result))
+        arrived.write.mode("append").parquet(self.result)
 
 
 def start_sheet_ingest(spark: SparkSession, landing: str, fetches: Callable[[], DataFrame], paths: StreamPaths,
@@ -164,25 +151,22 @@ def daily_download_counts(fetches: DataFrame, lateness: str = "30 days") -> Data
 
 
 class DayUpsert:
-    """foreachBatch sink merging updated day counts, partitioned by day."""
+    """foreachBatch sink adding updated day counts; the newest batch's count holds."""
 
     def __init__(self, spark: SparkSession, result: str):
         self.spark = spark
         self.result = result
 
     def current(self) -> DataFrame:
-        return self.spark.read.schema(MONITOR_SCHEMA).parquet(self.result)
+        counts = self.spark.read.schema(f"{MONITOR_SCHEMA}, batch bigint").parquet(self.result)
+        newest = F.max_by(F.struct("n_downloads", "n_failed", "n_late"), "batch").alias("newest")
+        return counts.groupBy("book_id", "day").agg(newest).select("book_id", "day", "newest.*")
 
     def ensure_table(self) -> None:
-        self.spark.createDataFrame([], MONITOR_SCHEMA).write.mode("append").partitionBy("day").parquet(self.result)
+        self.spark.createDataFrame([], f"{MONITOR_SCHEMA}, batch bigint").write.mode("append").parquet(self.result)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("day").distinct()
-        kept = (self.current().join(days, "day", "left_semi")
-                .join(batch.select("book_id", "day"), ["book_id", "day"], "left_anti"))
-        merged = kept.unionByName(batch).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.result))
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.result)
 
 
 def stream_download_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +189,7 @@ QUARANTINE_SCHEMA = ("fetch_id bigint, book_id bigint, row_idx int, n_bad int, "
 
 class QuarantineWriter:
     """foreachBatch sink writing the batch's unreadable data lines to the
-    quarantine table, one partition per micro-batch (a replay rewrites it)."""
+    quarantine table."""
 
     def __init__(self, spark: SparkSession, books: DataFrame, result: str):
         self.spark = spark
@@ -216,15 +200,14 @@ class QuarantineWriter:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.result)
 
     def ensure_table(self) -> None:
-        self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").partitionBy("batch").parquet(self.result)
+        self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(self.result)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = sheets.with_bad_cells(sheets.data_lines(batch, self.books))
         bad = lines.where(F.col("n_bad") > 0).select(
             "fetch_id", "book_id", "row_idx", "n_bad", "first_bad_month", "bad_value",
             F.lit(batch_id).cast("bigint").alias("batch"))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.result))
+        bad.write.mode("append").parquet(self.result)
 
 
 def bad_line_counts(quarantine: DataFrame) -> DataFrame:
