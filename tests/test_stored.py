@@ -79,3 +79,31 @@ def test_download_audit_counts(spark, scratch):
     row = audit.download_audit(spark, folder).first()
     assert (row["n_downloads"], row["n_failed"], row["n_late"], row["n_unlanded"], row["n_repeat"],
             row["n_lines"], row["last_vintage"]) == (5, 1, 1, 1, 2, 3, v2)
+
+
+def test_series_reads_and_totals(spark, scratch):
+    later, next_year = dt.date(2017, 4, 1), dt.date(2018, 1, 1)
+    rows = [store_row(1, "441", 10, name="Cars"), store_row(2, "441", 12, name="Cars"),  # one month twice
+            store_row(3, "441", None, date=later, name="Cars"), store_row(4, "441", 5, date=next_year, name="Cars"),
+            store_row(5, "442", None, name="Paint"), store_row(6, "442", 7, book=2, name="Books")]
+    combined = [{"id": 1, "book_id": 1, "sales_date": D, "sales": 22, "cat_name": "Cars"},  # total as in the store table
+                {"id": 2, "book_id": 1, "sales_date": D, "sales": 40, "cat_name": "All"},
+                {"id": 3, "book_id": 1, "sales_date": D, "sales": 41, "cat_name": "All "}]
+    folder = write_tables(scratch, {"store_months": rows, "combined_months": combined})
+
+    def got(query, **parameters):
+        return [tuple(r) for r in query(spark, folder, **parameters).collect()]
+
+    totals = [(2, 2017, "Books", 7), (1, 2017, "Cars", 22), (1, 2017, "Paint", None), (1, 2018, "Cars", 5)]
+    assert got(stored.sort_totals) == totals
+    assert set(got(stored.annual_totals)) == set(totals) and len(got(stored.annual_totals)) == 4
+    both = got(stored.union_annual_totals)
+    assert len(both) == 6 and set(both) == {*totals, (1, 2017, "All", 40), (1, 2017, "All ", 41)}
+    assert got(stored.select_series, name="All") == [(2, 1, D, 40)]
+    assert sorted(r[0] for r in got(stored.date_cutoff, cutoff="2018-01-01")) == [1, 2, 3, 5, 6]
+    repeated = stored.duplicate_months(spark, folder).collect()
+    assert [(r["cat_code"], r["sales_date"], r["n_rows"], r["min_sales"], r["max_sales"], r["n_distinct_sales"])
+            for r in repeated] == [("441", D, 2, 10, 12, 2)]
+    cover = {(r["book_id"], r["cat_code"]): tuple(r)[-6:] for r in stored.series_coverage(spark, folder).collect()}
+    assert cover == {(1, "441"): (D, next_year, 4, 1, 10, 1), (1, "442"): (D, D, 1, 1, 0, 0),
+                     (2, "442"): (D, D, 1, 0, 0, 0)}
