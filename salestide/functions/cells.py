@@ -27,11 +27,6 @@ def sheet_year(sheet_name: Column | str) -> Column:
     return F.trim(_col(sheet_name)).try_cast("int")
 
 
-def is_digits(c: Column | str) -> Column:
-    """True when the trimmed cell is one or more ASCII digits."""
-    return F.trim(_col(c)).rlike("^[0-9]+$")
-
-
 def is_readable_month(c: Column | str) -> Column:
     """A month cell is readable when, trimmed, it is digits, a missing-value
     marker (case-sensitive), empty, or NULL."""
@@ -52,12 +47,6 @@ def cell_to_sales(c: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
 
 
-def sentinel_to_null(c: Column | str) -> Column:
-    """Map exactly the missing-value markers to NULL, keeping other text."""
-    c = _col(c)
-    return F.when(~F.trim(c).isin(*MISSING_TOKENS), c)
-
-
 def clean_name(c: Column | str) -> Column:
     """Trim a name and collapse runs of blanks to a single blank."""
     return F.regexp_replace(F.trim(_col(c)), " +", " ")

@@ -91,12 +91,6 @@ def pivot_categories(spark: SparkSession, data_dir: str,
     return laid.select("book_id", "cat_code", "sales_date", "sales")
 
 
-def pivot_wide(long: DataFrame, codes: Sequence[str], value: str = "sales") -> DataFrame:
-    """Wide form for display: one row per workbook and date, one column per
-    code. The codes are passed explicitly so Spark need not scan for them."""
-    return long.groupBy("book_id", "sales_date").pivot("cat_code", list(codes)).agg(F.max(value))
-
-
 def drop_incomplete_rows(spark: SparkSession, data_dir: str,
                          codes: Sequence[str] | None = None) -> DataFrame:
     """Remove every date of a workbook on which a chosen series is NULL."""
