@@ -8,9 +8,11 @@ the earliest in a coordinate is its value. Two documents agree in a coordinate
 with a probability equal to their similarity, the shared weight of their runs
 over the total weight.
 
-Documents that agree in a band of coordinates are compared with one of them,
-picked at random for each band, so even a large group gives few pairs. An
-exact comparison of the runs decides about each pair.
+Documents that agree in a band of coordinates are first compared with one of
+them, picked at random for each band, which joins most groups by few pairs.
+Where a band's documents still belong to different groups, every two documents
+of different groups are compared, too. An exact comparison of the runs decides
+about each pair.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,11 @@ DARTS = COORDINATES * (math.log(COORDINATES) + 4)
 # Pairs whose signatures agree less are not compared exactly. Four standard
 # deviations lie between this and the similarity asked for.
 LIKELY = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+# Documents of one band that meet in one task; more are split into parts, and
+# every two parts meet.
+PART = 512
+# Rows that one call of the comparing function gets, about.
+TASK_ROWS = 4096
 
 
 def signatures(doc: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
@@ -117,6 +125,58 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
 
 
+def link_groups(words: np.ndarray, group: np.ndarray, signature: np.ndarray, cells: list[np.ndarray],
+                one: np.ndarray, two: np.ndarray) -> list[tuple[int, int]]:
+    """Links between documents of different groups, enough to join all groups that have any.
+
+    ``one`` and ``two`` are the places of the documents to compare with each
+    other, the same ones to compare all.
+    """
+    group, found = group.copy(), []
+    size = np.array([len(c) for c in cells])
+    known, cell = np.unique(np.concatenate(cells), return_inverse=True)
+    cells, mine = np.split(cell, np.cumsum(size)[:-1]), np.zeros(len(known), bool)
+    for a in one:
+        other = two[group[two] != group[a]]
+        other = other[(signature[other] == signature[a]).mean(axis=1) >= LIKELY]
+        if not len(other):
+            continue
+        mine[cells[a]] = True
+        shared = np.concatenate([[0], np.cumsum(mine[np.concatenate([cells[b] for b in other])])])
+        shared = np.diff(shared[np.concatenate([[0], np.cumsum(size[other])])])
+        mine[cells[a]] = False
+        for b in other[shared >= SIMILARITY * (size[a] + size[other] - shared)]:
+            if group[b] != group[a]:
+                found.append((words[a], words[b]))
+                group[group == group[b]] = group[a]
+    return found
+
+
+def _link_parts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links found by comparing the parts that meet here."""
+    found = []
+    for (_, low, high), unit in rows.groupby(["band", "low", "high"], sort=False):
+        part, group = unit["part"].to_numpy(), unit["component"].to_numpy()
+        one, two = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        if len(one) and len(two) and group.min() < group.max():
+            signature = np.frombuffer(b"".join(unit["signature"]), np.uint32).reshape(-1, COORDINATES)
+            found += link_groups(unit["words"].to_numpy(), group, signature,
+                                 [np.frombuffer(c, np.uint32) for c in unit["cells"]], one, two)
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _meetings(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents to compare in bands whose documents belong to different groups, by the parts that meet."""
+    members = bands.where("n > 2").select("words", "band").join(
+        groups.withColumnRenamed("node", "words"), "words", "left").withColumn(
+        "component", F.coalesce("component", "words"))
+    mixed = members.groupBy("band").agg(
+        F.ceil(F.count(F.lit(1)) / PART).alias("parts"), (F.min("component") < F.max("component")).alias("mixed"))
+    dealt = members.join(mixed.where("mixed"), "band").withColumn("part", F.pmod(F.xxhash64("words"), F.col("parts")))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "words", "band", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents that are similar, directly or through others.
 
@@ -139,16 +199,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         f"xxhash64(i, substring(signature, i * {4 * BAND} + 1, {4 * BAND})))")).alias("_band", "band")).drop("_band")
     leaders = bands.groupBy("band").agg(
         F.min_by("words", F.xxhash64("band", "words")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = bands.join(leaders, "band").where("words <> leader").select(
+    bands = bands.join(leaders, "band").checkpoint()
+    pairs = bands.where("words <> leader").select(
         F.least("words", "leader").alias("a"), F.greatest("words", "leader").alias("b")).distinct()
     likely = _with_both(pairs, nodes, "signature").mapInArrow(_agreeing, "a long, b long").checkpoint()
 
-    involved = likely.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(nodes, "words").select("text_hash")
-    cells = texts.join(involved, "text_hash", "left_semi").select("text").mapInArrow(
-        _cells, "words long, cells binary").dropDuplicates(["words"])
-    links = _with_both(likely, cells, "cells").mapInArrow(_similar, "a long, b long")
-
-    groups = connected_components(links).withColumnRenamed("node", "words")
+    def cells_of(words: DataFrame) -> DataFrame:
+        involved = words.distinct().join(nodes, "words").select("text_hash")
+        return texts.join(involved, "text_hash", "left_semi").select("text").mapInArrow(
+            _cells, "words long, cells binary").dropDuplicates(["words"])
+
+    cells = cells_of(likely.select(F.explode(F.array("a", "b")).alias("words")))
+    groups = connected_components(_with_both(likely, cells, "cells").mapInArrow(_similar, "a long, b long"))
+
+    meetings = _meetings(bands, groups).checkpoint()
+    rows = meetings.count()
+    if rows:
+        task = F.pmod(F.xxhash64("band", "low", "high"), F.lit(rows // TASK_ROWS + 1))
+        links = meetings.join(nodes.select("words", "signature"), "words").join(
+            cells_of(meetings.select("words")), "words").groupBy(task).applyInPandas(_link_parts, "a long, b long")
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    groups = groups.withColumnRenamed("node", "words")
     members = signed.select("doc_id", "text_hash", "words").join(groups, "words", "left").withColumn(
         "component", F.coalesce("component", "words"))
     first = members.groupBy("component").agg(
