@@ -34,10 +34,12 @@ CLASSES = (
     (re.compile(r"[0-9A-Fa-f]{20,}"), 3.2),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
 )
-# Words, numbers and UUIDs, rules drawn in text, and documented example keys.
+# Words, numbers and UUIDs, and rules drawn in text.
 ALLOWED = re.compile(
     r"[A-Z]?[a-z]+(?:[-_/][A-Z]?[a-z]+)*|[A-Z]+(?:[-_/][A-Z]+)*|[0-9_=/+-]+"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?:EXAMPLE|example).*")
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+# Documented example keys; what stands beside one in the same string is not allowed with it.
+EXAMPLE_KEY = re.compile(r"AKIA[A-Z0-9]{9}EXAMPLE|[A-Za-z0-9+/]{30}EXAMPLEKEY")
 _TERM = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
 
@@ -76,6 +78,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
                   if m.end() - m.start() >= MIN_HEX]
         if ALLOWED.fullmatch(string):
             continue
+        string = EXAMPLE_KEY.sub(lambda m: " " * len(m.group()), string)
         spans += {(at + part.start() + a, 3, at + part.start() + b)
                   for form, threshold in CLASSES for part in form.finditer(string)
                   for a, b in random_stretches(part.group(), threshold)}
