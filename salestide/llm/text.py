@@ -65,21 +65,24 @@ class Block:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self, table: np.ndarray = LOWER_HASH) -> tuple[np.ndarray, np.ndarray]:
-        """Document number and hash of each word, in order.
-
-        Words are separated by spaces, tabs and line ends; A to Z count as a
-        to z. Words never span documents.
-        """
-        inside = ~SPACES[self.data]
+    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the unbroken runs of bytes ``inside``, which never span documents."""
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
         edges = self.offsets[(self.offsets > 0) & (self.offsets < len(self.data))]
         first[edges] |= inside[edges]
         last[edges - 1] |= inside[edges - 1]
-        starts = np.flatnonzero(first)
-        hashes = span_hashes(prefix_hashes(self.data, table), starts, np.flatnonzero(last) + 1)
+        return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+    def words(self, table: np.ndarray = LOWER_HASH) -> tuple[np.ndarray, np.ndarray]:
+        """Document number and hash of each word, in order.
+
+        Words are separated by spaces, tabs and line ends; A to Z count as a
+        to z. Words never span documents.
+        """
+        starts, ends = self.spans(~SPACES[self.data])
+        hashes = span_hashes(prefix_hashes(self.data, table), starts, ends)
         return np.searchsorted(self.offsets, starts, "right") - 1, hashes
 
 
