@@ -244,8 +244,11 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     spelled = scored.select("*", F.posexplode("words").alias("place", "id")).join(
         often.select("id", "lang", "word"), "id").groupBy("words", "a", "l", "r", "score", "lang").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("phrase"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # First the best of each slice, so that no task ranks a whole language.
+    best, order = spelled.withColumn("slice", F.pmod(F.hash("words"), F.lit(64))), [F.desc("score"), F.desc("a"), "phrase"]
+    for keys in (["lang", "slice"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
     size = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(size, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
