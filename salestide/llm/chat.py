@@ -53,14 +53,24 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     ... replies up. Then each path starts at its leaf and takes those jumps,
     the longest first, which reaches each ancestor exactly once. The number of
     joins grows with the logarithm of the longest path.
+
+    Messages that answer each other in a loop have no first one, so each of
+    them counts as a root.
     """
     checkpoint_root(messages.sparkSession)
     nodes = messages.select("tree_id", "node_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     nodes = nodes.checkpoint()
     same_tree = F.col("tree_id").eqNullSafe(F.col("_tree"))
     links = nodes.where(F.col("parent_id").isNotNull()).select("tree_id", "node_id", F.col("parent_id").alias("up"))
-    jumps = []
+    jumps, longest = [], nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     while not links.isEmpty():
+        if 1 << len(jumps) > longest:
+            # So many replies up there are only messages of loops.
+            loops = links.select("tree_id", F.col("up").alias("node_id"), F.lit(True).alias("looped")).distinct()
+            cut = nodes.withColumn("tree_id", F.struct("tree_id")).join(
+                loops.withColumn("tree_id", F.struct("tree_id")), ["tree_id", "node_id"], "left")
+            return root_to_leaf_paths(cut.select(
+                "tree_id.tree_id", "node_id", F.when(F.col("looped").isNull(), F.col("parent_id")).alias("parent_id"), "score"))
         jumps.append(links)
         further = links.select(F.col("tree_id").alias("_tree"), F.col("node_id").alias("_from"), F.col("up").alias("_up"))
         links = links.join(further, same_tree & (F.col("up") == F.col("_from"))).select(
@@ -86,8 +96,11 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     smaller leaf. Null roles and texts are empty; messages without a
     ``tree_id`` form one tree. Returns ``tree_id``, ``leaf_id``, ``formatted``
     and ``loss_spans``: start (from 0) and length, in code points, of each
-    assistant message in ``formatted``.
+    assistant message in ``formatted``. Of several rows of one message the
+    smallest counts, by parent, role, text and score.
     """
+    told = F.struct("parent_id", "role", "text", "score")
+    messages = messages.groupBy("tree_id", "node_id").agg(F.min(told).alias("told")).select("tree_id", "node_id", "told.*")
     steps = root_to_leaf_paths(messages)
     ranked = steps.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("_worth")).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("_worth"), "leaf_id")))

@@ -78,10 +78,11 @@ def plan_mix(docs: DataFrame, seed: int = 17, weights=WEIGHTS, max_repeats=MAX_R
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, weights=WEIGHTS, max_repeats=MAX_REPEATS) -> DataFrame:
-    """The mix itself: each document as many times as ``plan_mix`` takes it."""
-    planned = plan_mix(docs, seed, weights, max_repeats)
+    """The mix itself: each document as many times as ``plan_mix`` takes it, with its own columns."""
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    planned = plan_mix(rows, seed, weights, max_repeats)
     copies = F.explode(F.expr("CASE WHEN copies > 0 THEN sequence(1, copies) ELSE array() END"))
-    return planned.withColumn("_copy", copies).select(*docs.columns)
+    return planned.select("row", copies).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

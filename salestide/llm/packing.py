@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -39,13 +41,19 @@ class Encoder:
 
     The vocabulary splits a text before every space that follows a word, so
     the words of a text with single white space can be encoded one by one, and
-    most of them again from the cache. Other texts are encoded as a whole.
+    most of them again from the cache. Other texts are encoded as a whole, and
+    those with very long white space or a token of the vocabulary's own, such
+    as the one between documents, by the slower reader of its full description.
     """
 
     CACHED_WORDS = 500_000
     WIDE_SPACE = re.compile(r"\s\s")
+    LONG_SPACE = 200
 
     def __init__(self, path: str):
+        self._full = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        own = [re.escape(token.content) for token in self._full.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join([*own, rf"\s{{{self.LONG_SPACE}}}"]))
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -68,6 +76,8 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
+        if self._special.search(text):
+            return array("I", self._full.encode(text, add_special_tokens=False).ids).tobytes()
         if self.WIDE_SPACE.search(text):
             return self._whole(text)
         first, *words = text.replace("\n", " \n").split(" ")
@@ -193,20 +203,27 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         ends = np.frombuffer(b"".join(map(encode, [".", "!", "?", "!!", "\n"])), "<u4")
         packer = Packer(size, ends, TaskContext.get().partitionId() << 33)
-        for frame in frames:
-            known = frame["doc_id"].notna()
-            for doc_id, has_id, text in zip(frame["doc_id"], known, frame["text"]):
-                packer.add(doc_id if has_id else None, encode(text or "") + end)
+        ids = pa.null()
+
+        def rows(last: bool) -> pa.RecordBatch:
+            found = packer.flush(last)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found["doc_id"], ids), *(pa.array(found[c]) for c in found.columns[1:])], list(found.columns))
+
+        for batch in batches:
+            ids = batch.schema.field("doc_id").type
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                packer.add(doc_id, encode(text.as_py() or "") + end)
                 if packer.tokens >= BLOCK_TOKENS:
-                    yield packer.flush(last=False)
+                    yield rows(last=False)
         if packer.docs:
-            yield packer.flush(last=True)
+            yield rows(last=True)
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, "
               "ids binary, doc_tokens long, sequence_id long, offset long")
 

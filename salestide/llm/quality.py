@@ -141,12 +141,12 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     return np.frombuffer(found[0]["model"], np.float32).reshape(shape) if found else np.zeros(shape, np.float32)
 
 
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """The documents with ``score``, 0 to 1; a null text scores like an empty one.
+def score(docs: DataFrame, model: np.ndarray, column: str = "score") -> DataFrame:
+    """The documents with their score, 0 to 1; a null text scores like an empty one.
 
-    An input column named ``score`` is replaced; all others stay.
+    An input column named like ``column`` is replaced; all others stay.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(column)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +162,9 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
                 raw = linear + np.sum(np.square(sums), axis=0) / 2
                 scores.append(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, column])
 
-    return docs.mapInArrow(apply, StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(apply, StructType([*docs.schema, StructField(column, DoubleType())]))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

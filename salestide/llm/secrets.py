@@ -14,7 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Kinds in the order in which spans that start together are listed.
@@ -117,32 +117,33 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     spans as ``kind:start:end``. A null or empty text has none. Repeated rows
     give repeated results; other columns of the input are not read.
     """
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for text in frame["text"]:
-                spans = find_secrets(text)
+            for text in batch.column("text"):
+                spans = find_secrets(text.as_py())
                 base = [s for s in spans if s[1] < 3]
                 kinds = [s[1] for s in base]
                 rows.append((kinds.count(0), kinds.count(1), kinds.count(2),
                              hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
-            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-            out.insert(0, "doc_id", frame["doc_id"].array)
-            yield out
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))], names)
 
-    return docs.select("doc_id", "text").mapInPandas(
+    names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
+    return docs.select("doc_id", "text").mapInArrow(
         scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_assign long, n_access long, "
               "n_hex long, base_sha256 string, spans string")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced; clean texts stay as they are."""
-    def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["text"] = [redact(text) for text in frame["text"]]
-            yield frame
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = pa.array([redact(text.as_py()) for text in batch.column("text")], batch.schema.field("text").type)
+            yield batch.set_column(at, batch.schema.field("text"), texts)
 
-    return docs.mapInPandas(clean, docs.schema)
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

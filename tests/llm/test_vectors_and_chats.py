@@ -48,3 +48,14 @@ def test_best_branch_is_formatted_and_read_back(spark):
     learned = {r["conv_id"]: r["loss_chars"] for r in chat.conversation_digests(found).collect()}
     assert learned == {1: 7, None: 0}
     assert chat.format_conversations(messages, per_tree=5).count() == 3
+    assert sorted(map(str, chat.format_conversations(messages.union(messages)).collect())) == sorted(map(str, found.collect()))
+
+
+def test_messages_in_a_loop_are_roots(spark):
+    # Made up: 1 and 2 answer each other, 3 answers 2, and 4 answers itself.
+    rows = [(tree, node, parent, "user", f"m{node}", 0.0) for tree in (7, None)
+            for node, parent in ((1, 2), (2, 1), (3, 2), (4, 4), (5, None))]
+    messages = spark.createDataFrame(rows, "tree_id long, node_id long, parent_id long, role string, text string, score double")
+    steps = chat.root_to_leaf_paths(messages).where("tree_id = 7").collect()
+    assert sorted((r["leaf_id"], r["distance"], r["node_id"]) for r in steps) == [
+        (1, 0, 1), (3, 0, 3), (3, 1, 2), (4, 0, 4), (5, 0, 5)]
