@@ -19,7 +19,8 @@ from salestide.session import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model accepts; it learns from the ``labels`` table."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= quality.ACCEPT).select(*docs.columns)
+    worth = max(docs.columns, key=len) + "_score"  # longer than any name, so it replaces no column
+    return quality.score(docs, model, worth).where(F.col(worth) >= quality.ACCEPT).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
