@@ -3,10 +3,13 @@ published values were revised from one vintage to the next."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.cells import clean_code
+from ..functions.cells import clean_code, clean_name
+from ..session import new_work_dir
 from ..sources import sheets
 from ..sources.tables import Inputs
 
@@ -55,30 +58,65 @@ def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return download_summary(i.fetches, i.sheet_lines)
 
 
-def store_values_by_vintage(i: Inputs) -> DataFrame:
-    """Every store value of every vintage: each sheet year read from the
-    vintage's latest download, unreadable lines excluded, the year in
-    progress included. Columns: book_id, cat_code, vintage, sales_date, sales."""
+CELL = ["book_id", "kind", "series", "sales_date"]
+
+
+def values_by_vintage(i: Inputs, kinds: tuple[str, ...] = ("store", "combined")) -> DataFrame:
+    """Every published value of every vintage, null where the cell had none.
+
+    Each sheet year is read from the vintage's latest download, the year in
+    progress included. ``series`` is the category code of store lines and the
+    name of roll-up lines. Lines with unreadable cells or without series are
+    left out; of lines that share one in a sheet, the largest value counts.
+    Rows are dealt out by cell, so a cell's vintages lie together.
+    """
     chosen = sheets.choose_sheets_per_vintage(i.sheet_lines, i.fetches)
     selected = sheets.chosen_lines(i.sheet_lines, chosen)
-    rows = sheets.readable_block_rows(selected, i.books)
-    store = rows.where(F.col("block") == "store").withColumn("cat_code", clean_code("code"))
-    return sheets.unpivot_months(store, keep=["book_id", "cat_code", "vintage"])
+    rows = sheets.readable_block_rows(selected, i.books).where(F.col("block").isin(*kinds)).withColumns({
+        "kind": F.col("block"), "series": F.when(F.col("block") == "store", clean_code("code")).otherwise(clean_name("name"))})
+    rows = rows.where(F.coalesce(F.col("series"), F.lit("")) != "")
+    values = sheets.unpivot_months(rows, keep=["book_id", "kind", "series", "vintage"])
+    return values.repartition(*CELL).groupBy(*CELL, "vintage").agg(F.max("sales").alias("value"))
+
+
+def value_versions(values: DataFrame) -> DataFrame:
+    """Versions of each cell: a value, and the vintages from and to which it was published.
+
+    A version starts at the first value and wherever a vintage differs from the
+    one before, a value that was withdrawn (null) included.
+    """
+    by_vintage = Window.partitionBy(*CELL).orderBy("vintage")
+    known = F.count("value").over(by_vintage) > 0
+    changed = ~F.col("value").eqNullSafe(F.lag("value").over(by_vintage))
+    starts = values.withColumn("starts", known & changed).where("starts")
+    return starts.select(*CELL, F.col("vintage").alias("valid_from"),
+                         F.lead("vintage").over(by_vintage).alias("valid_to"), "value")
+
+
+def values_at(history: DataFrame, vintage: dt.date | str) -> DataFrame:
+    """Every series as it stood at a vintage."""
+    at = F.lit(vintage).cast("date")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(
+        *CELL, "value")
+
+
+def published_value_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The publication history of every monthly value, written to ``path`` (or a new folder) and read back."""
+    path = path or f"{new_work_dir(spark, 'value-history')}/history"
+    value_versions(values_by_vintage(Inputs(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def vintage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each published store value changed from the nearest earlier
     vintage that had a value for the same cell."""
-    values = store_values_by_vintage(Inputs(spark, data_dir)).where(F.col("sales").isNotNull())
+    values = values_by_vintage(Inputs(spark, data_dir), ("store",)).where(F.col("value").isNotNull())
     # One group per cell: its vintages, a bounded number (one per month of
     # publication), so the window never holds more than a cell's history.
-    # Ties (a code listed twice in one sheet) order by value, so the pairing
-    # is the same on every run.
-    w = Window.partitionBy("book_id", "cat_code", "sales_date").orderBy("vintage", "sales")
+    w = Window.partitionBy(*CELL).orderBy("vintage")
     return (
-        values.select("book_id", "cat_code", "sales_date", "vintage", F.col("sales").alias("value"),
-                      F.lag("vintage").over(w).alias("prev_vintage"),
-                      F.lag("sales").over(w).alias("prev_value"))
+        values.select("book_id", F.col("series").alias("cat_code"), "sales_date", "vintage", "value",
+                      F.lag("vintage").over(w).alias("prev_vintage"), F.lag("value").over(w).alias("prev_value"))
         .where(F.col("prev_vintage").isNotNull())
         .select("book_id", "cat_code", "sales_date", "vintage", "prev_vintage", "value",
                 "prev_value", (F.col("value") - F.col("prev_value")).alias("revision"))

@@ -29,13 +29,13 @@ def gap_triage(spark: SparkSession, data_dir: str, interpolate_max: int = 3,
 
 
 def clean_store_sales(spark: SparkSession, data_dir: str, interpolate_max: int = 3,
-                      drop_min: int = 5) -> DataFrame:
+                      drop_min: int = 5, report_path: str | None = None) -> DataFrame:
     """Interpolate small gaps, keep four-month gaps, drop sparse years.
 
-    The report of filled and dropped gaps is written to a folder of its own
-    under the session's checkpoint folder."""
+    The report of filled and dropped gaps is written to ``report_path``, or
+    else to a new folder under the session's checkpoint folder."""
     cleaned, report = gaps.audited_clean(_store(spark, data_dir), interpolate_max, drop_min)
-    report.write.parquet(f"{new_work_dir(spark, 'clean')}/gap_report")
+    report.write.parquet(report_path or f"{new_work_dir(spark, 'clean')}/gap_report")
     return cleaned
 
 

@@ -61,10 +61,16 @@ def store_count(ex: Extraction, store: DataFrame, years: DataFrame | None = None
         actual=[(_in_scope(store, covered_years(ex) if years is None else years), 1)])
 
 
-def validation_report(ex: Extraction, store: DataFrame, combined: DataFrame) -> DataFrame:
-    """The three load checks: roll-up rows, store rows and total variances,
-    each within the workbook-years the extraction covers."""
-    variances = variance_rows(ex, store, combined).join(covered_years(ex), ["book_id", "year"], "left_semi")
+def covered_variances(ex: Extraction, store: DataFrame, combined: DataFrame) -> DataFrame:
+    """Annual totals that differ, within the workbook-years the extraction covers."""
+    return variance_rows(ex, store, combined).join(covered_years(ex), ["book_id", "year"], "left_semi")
+
+
+def validation_report(ex: Extraction, store: DataFrame, combined: DataFrame,
+                      variances: DataFrame | None = None) -> DataFrame:
+    """The three load checks: roll-up rows, store rows and total variances
+    (found anew unless given), each within the workbook-years the extraction covers."""
+    variances = covered_variances(ex, store, combined) if variances is None else variances
     return (
         combined_count(ex, combined)
         .unionByName(store_count(ex, store))

@@ -560,7 +560,8 @@ SELECT 'store_count', e.n, a.n, e.n = a.n FROM s_expected e, s_actual a
 UNION ALL
 SELECT 'total_variances', 0, v.n, v.n = 0 FROM v_actual v"""
 
-VINTAGE_REVISIONS = """
+# Every published value of every vintage, for queries that follow.
+VALUES_BY_VINTAGE = """
 WITH candidates AS (
   SELECT book_id, TRY_CAST(trim(sheet_name, ' ') AS INTEGER) AS sheet_year, fetch_id, vintage, fetched_at
   FROM fetches
@@ -572,23 +573,109 @@ per_vintage AS (
                                  ORDER BY fetched_at DESC, fetch_id DESC) AS rn
     FROM candidates) WHERE rn = 1
 ),""" + _lines_of("per_vintage", "v_lines").lstrip("\n") + "," + _blocks("v_lines", "v_data") + f""",
-v_store AS (
-  SELECT r.book_id, trim(r.c0, ' ') AS cat_code, r.vintage,
-         make_date(r.sheet_year, m.m, 1) AS sales_date,
-         {_num(f'list_extract({MONTH_LIST.replace("c", "r.c")}, m.m)')} AS sales
-  FROM v_data r CROSS JOIN (SELECT unnest(range(1, 13)) AS m) m
-  WHERE r.block = 'store' AND {" AND ".join(_ok(f"r.{c}") for c in MONTH_CELLS)}
+v_values AS (
+  SELECT book_id, kind, series, sales_date, vintage, max(sales) AS value FROM (
+    SELECT r.book_id, r.block AS kind, r.vintage, make_date(r.sheet_year, m.m, 1) AS sales_date,
+           CASE WHEN r.block = 'store' THEN trim(r.c0, ' ') ELSE {_name("r.c1")} END AS series,
+           {_num(f'list_extract({MONTH_LIST.replace("c", "r.c")}, m.m)')} AS sales
+    FROM v_data r CROSS JOIN (SELECT unnest(range(1, 13)) AS m) m
+    WHERE r.block IS NOT NULL AND {" AND ".join(_ok(f"r.{c}") for c in MONTH_CELLS)})
+  WHERE series <> '' GROUP BY ALL
 ),
+"""
+
+VINTAGE_REVISIONS = VALUES_BY_VINTAGE + """
 paired AS (
-  SELECT book_id, cat_code, sales_date, vintage, sales AS value,
-         lag(vintage) OVER w AS prev_vintage, lag(sales) OVER w AS prev_value
-  FROM v_store WHERE sales IS NOT NULL
-  WINDOW w AS (PARTITION BY book_id, cat_code, sales_date ORDER BY vintage, sales)
+  SELECT book_id, series AS cat_code, sales_date, vintage, value,
+         lag(vintage) OVER w AS prev_vintage, lag(value) OVER w AS prev_value
+  FROM v_values WHERE kind = 'store' AND value IS NOT NULL
+  WINDOW w AS (PARTITION BY book_id, series, sales_date ORDER BY vintage)
 )
 SELECT book_id, cat_code, sales_date, vintage, prev_vintage, value, prev_value,
        value - prev_value AS revision
 FROM paired WHERE prev_vintage IS NOT NULL"""
 
+PUBLISHED_VALUE_HISTORY = VALUES_BY_VINTAGE + """
+since_first AS (
+  SELECT v.* FROM v_values v JOIN (
+    SELECT book_id, kind, series, sales_date, min(vintage) AS first FROM v_values WHERE value IS NOT NULL GROUP BY ALL
+  ) f USING (book_id, kind, series, sales_date) WHERE v.vintage >= f.first
+),
+changes AS (
+  SELECT *, lag(vintage) OVER w IS NULL OR value IS DISTINCT FROM lag(value) OVER w AS starts FROM since_first
+  WINDOW w AS (PARTITION BY book_id, kind, series, sales_date ORDER BY vintage)
+)
+SELECT book_id, kind, series, sales_date, vintage AS valid_from, value,
+       lead(vintage) OVER (PARTITION BY book_id, kind, series, sales_date ORDER BY vintage) AS valid_to
+FROM changes WHERE starts"""
+
+CATEGORY_COMOVEMENT = "WITH c AS (" + CHANGE_SAME_MONTH_LAST_YEAR + """)
+SELECT a.book_id, a.cat_code AS code_a, b.cat_code AS code_b, count(*) AS n_months,
+       CASE WHEN count(*) > 1 AND max(a.change) - min(a.change) > 1e-9 AND max(b.change) - min(b.change) > 1e-9
+            THEN corr(a.change, b.change) END AS correlation
+FROM c a JOIN c b ON a.book_id = b.book_id AND a.sales_date = b.sales_date AND a.cat_code < b.cat_code
+WHERE a.change IS NOT NULL AND b.change IS NOT NULL
+GROUP BY a.book_id, a.cat_code, b.cat_code"""
+
+SALES_DOWNTURNS = "WITH store AS (" + COMPARE_MONTHLY + """),
+rollup AS (SELECT book_id, cat_name, sales_date, max(sales) AS sales FROM combined_months GROUP BY ALL),""" + _fill(
+    "rollup", "book_id, cat_name", "sales", "c") + """,
+sold AS (
+  SELECT book_id, 'store' AS kind, cat_code AS series, sales_date, sales FROM store
+  UNION ALL SELECT book_id, 'combined', cat_name, sales_date, filled FROM c
+),
+averages AS (
+  SELECT *, CASE WHEN count(sales) OVER w = 12 THEN avg(sales) OVER w END AS ma FROM sold
+  WINDOW w AS (PARTITION BY book_id, kind, series ORDER BY sales_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+),
+peaks AS (
+  SELECT *, max(ma) OVER w AS peak, row_number() OVER w AS i FROM averages WHERE ma IS NOT NULL
+  WINDOW w AS (PARTITION BY book_id, kind, series ORDER BY sales_date)
+),
+down AS (
+  SELECT *, i - row_number() OVER (PARTITION BY book_id, kind, series ORDER BY i) AS run
+  FROM peaks WHERE ma < peak - 1e-6 * abs(peak)
+),
+runs AS (
+  SELECT book_id, kind, series, min(i) AS first, max(i) AS last, max(peak) AS peak, min(ma) AS low,
+         arg_min(sales_date, (ma, sales_date)) AS trough_date FROM down GROUP BY book_id, kind, series, run
+)
+SELECT r.book_id, r.kind, r.series, p.sales_date AS peak_date, r.trough_date, n.sales_date AS recovery_date,
+       CASE WHEN r.peak <> 0 THEN r.low / r.peak - 1 END AS depth
+FROM runs r
+JOIN peaks p ON p.book_id = r.book_id AND p.kind = r.kind AND p.series = r.series AND p.i = r.first - 1
+LEFT JOIN peaks n ON n.book_id = r.book_id AND n.kind = r.kind AND n.series = r.series AND n.i = r.last + 1"""
+
+SHEET_LAYOUT_CHECK = f"""
+WITH fetched AS (
+  SELECT f.fetch_id, b.*, trim(f.sheet_name, ' ') AS year FROM fetches f JOIN books b USING (book_id) WHERE http_status = 200
+),
+lines AS (SELECT DISTINCT ON (fetch_id, row_idx) * FROM sheet_lines),
+placed AS (
+  SELECT f.fetch_id, row_idx BETWEEN combined_first AND store_last AS inside,
+         (row_idx BETWEEN combined_first AND combined_last AND coalesce(trim(c0, ' '), '') <> '')
+         OR (row_idx BETWEEN store_first AND store_last
+             AND coalesce(trim(c0, ' '), '') NOT IN (SELECT cat_code FROM category_tree)) AS misplaced,
+         CASE WHEN row_idx = 3 THEN len(list_filter({MONTH_LIST}, c -> NOT ends_with(trim(c, ' '), f.year))) ELSE 0 END AS wrong
+  FROM fetched f JOIN lines l USING (fetch_id)
+)
+SELECT f.fetch_id, any_value(f.book_id) AS book_id,
+       CAST(any_value(store_last - combined_first + 1) - count(*) FILTER (inside) AS BIGINT) AS n_missing,
+       count(*) FILTER (misplaced) AS n_misplaced, CAST(coalesce(sum(wrong), 0) AS BIGINT) AS n_wrong_year
+FROM fetched f LEFT JOIN placed p USING (fetch_id) GROUP BY f.fetch_id"""
+
+SHEETS_TO_REFETCH = "WITH bad AS (" + QUARANTINE_BAD_LINES + """),
+held AS (SELECT book_id, sheet_year, max(vintage) AS held_vintage FROM (""" + LATEST_SHEET_SELECTION + """) GROUP BY ALL),
+newest AS (SELECT book_id, max(vintage) AS newest_vintage FROM fetches GROUP BY book_id),
+due AS (
+  SELECT b.book_id, newest_vintage, CAST(unnest(range(b.first_year, year(newest_vintage) + 1)) AS INTEGER) AS sheet_year
+  FROM books b JOIN newest USING (book_id)
+),
+counted AS (SELECT book_id, sheet_year, count(*) AS n FROM bad GROUP BY ALL)
+SELECT book_id, sheet_year, newest_vintage, held_vintage, coalesce(n, 0) AS n_bad_lines
+FROM due LEFT JOIN held USING (book_id, sheet_year) LEFT JOIN counted USING (book_id, sheet_year)
+WHERE held_vintage IS NULL OR held_vintage < newest_vintage OR n > 0"""
+
 QUERIES: dict[str, str] = {
     "latest_sheet_selection": LATEST_SHEET_SELECTION,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES,
@@ -653,4 +740,9 @@ QUERIES: dict[str, str] = {
     "check_store_count": CHECK_STORE_COUNT,
     "validate_source_only": VALIDATE_SOURCE_ONLY,
     "vintage_revisions": VINTAGE_REVISIONS,
+    "published_value_history": PUBLISHED_VALUE_HISTORY,
+    "category_comovement": CATEGORY_COMOVEMENT,
+    "sales_downturns": SALES_DOWNTURNS,
+    "sheet_layout_check": SHEET_LAYOUT_CHECK,
+    "sheets_to_refetch": SHEETS_TO_REFETCH,
 }

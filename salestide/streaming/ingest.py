@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,61 +124,73 @@ def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 MONITOR_SCHEMA = "book_id bigint, day date, n_downloads bigint, n_failed bigint, n_late bigint"
 
 
-def daily_download_counts(fetches: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Windowed daily counts per workbook on event time ``fetched_at``.
-
-    Records landing more than ``lateness`` after their download time are
-    not counted; the watermark lets the state of a day go once no record
-    for it can still count."""
-    limit = F.expr(f"INTERVAL {lateness}")
-    counted = (
-        fetches.where(F.col("landed_at").isNotNull()
-                      & (F.col("landed_at") <= F.col("fetched_at") + limit))
-        # Watermarks need a zoned timestamp; download times are wall-clock
-        # times, read in the session's time zone (UTC) so days do not move.
-        .withColumn("event_time", F.col("fetched_at").cast("timestamp"))
-    )
+def counted_downloads(fetches: DataFrame, lateness: str = "30 days") -> DataFrame:
+    """Download records that landed at most ``lateness`` after their download."""
+    return fetches.where(F.col("landed_at").isNotNull()
+                         & (F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {lateness}")))
+
+
+def _day_counts() -> list[Column]:
     late = F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")
-    return (
-        counted.withWatermark("event_time", lateness)
-        .groupBy("book_id", F.window("event_time", "1 day").alias("w"))
-        .agg(F.count("*").alias("n_downloads"),
-             F.count_if(F.col("http_status") != 200).alias("n_failed"),
-             F.count_if(late).alias("n_late"))
-        .select("book_id", F.to_date(F.col("w.start")).alias("day"),
-                "n_downloads", "n_failed", "n_late")
-    )
+    return [F.count("*").alias("n_downloads"), F.count_if(~F.col("http_status").eqNullSafe(200)).alias("n_failed"),
+            F.count_if(late).alias("n_late")]
 
 
-class DayUpsert:
-    """foreachBatch sink adding updated day counts; the newest batch's count holds."""
+def closed_days(fetches: DataFrame, lateness: str = "30 days") -> DataFrame:
+    """Counts per workbook and day of a stream of records, each given out once, when the day closes.
+
+    A day closes when a download ``lateness`` after its end has been seen.
+    Records must arrive in order of landing; of an older day, closed by then,
+    nothing is given out again.
+    """
+    # Watermarks need a zoned timestamp; download times are wall-clock times,
+    # read in the session's time zone (UTC) so days do not move.
+    timed = counted_downloads(fetches, lateness).withColumn("event_time", F.col("fetched_at").cast("timestamp"))
+    return (timed.withWatermark("event_time", lateness)
+            .groupBy("book_id", F.window("event_time", "1 day").alias("w")).agg(*_day_counts())
+            .select("book_id", F.to_date("w.start").alias("day"), "n_downloads", "n_failed", "n_late"))
 
-    def __init__(self, spark: SparkSession, result: str):
-        self.spark = spark
-        self.result = result
+
+class DownloadMonitor:
+    """Daily download counts from a stream of download records.
+
+    ``current`` has every day so far, whatever the order of arrival. It adds
+    up what each micro-batch counted, and a batch that is replayed counts once.
+    ``closed`` has the days that can no longer change, each added once. Both
+    resume from their checkpoints after a stop.
+    """
+
+    def __init__(self, spark: SparkSession, paths: StreamPaths):
+        self.spark, self.paths = spark, paths
 
     def current(self) -> DataFrame:
-        counts = self.spark.read.schema(f"{MONITOR_SCHEMA}, batch bigint").parquet(self.result)
-        newest = F.max_by(F.struct("n_downloads", "n_failed", "n_late"), "batch").alias("newest")
-        return counts.groupBy("book_id", "day").agg(newest).select("book_id", "day", "newest.*")
+        counts = self.spark.read.schema(f"{MONITOR_SCHEMA}, batch bigint").parquet(self.paths.result)
+        return counts.distinct().groupBy("book_id", "day").agg(
+            *[F.sum(c).alias(c) for c in ("n_downloads", "n_failed", "n_late")])
 
-    def ensure_table(self) -> None:
-        self.spark.createDataFrame([], f"{MONITOR_SCHEMA}, batch bigint").write.mode("append").parquet(self.result)
+    def closed(self) -> DataFrame:
+        return self.spark.read.schema(MONITOR_SCHEMA).parquet(f"{self.paths.result}-closed")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.result)
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        counts = counted_downloads(batch).groupBy("book_id", F.to_date("fetched_at").alias("day")).agg(*_day_counts())
+        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.paths.result)
+
+    def run(self, folder: str, files_per_batch: int | None = None) -> None:
+        """Take in every record that has arrived in ``folder`` since the last run."""
+        self.spark.createDataFrame([], f"{MONITOR_SCHEMA}, batch bigint").write.mode("append").parquet(self.paths.result)
+        counts = landing_stream(self.spark, folder, "fetches", files_per_batch).writeStream.foreachBatch(self._add)
+        closed = closed_days(landing_stream(self.spark, folder, "fetches", files_per_batch)).writeStream.format(
+            "parquet").outputMode("append").option("path", f"{self.paths.result}-closed")
+        for name, writer in (("counts", counts), ("closed", closed)):
+            checkpoint = f"{self.paths.checkpoint}/{name}"
+            writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_download_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the download records of ``data_dir`` and return daily counts."""
-    paths = StreamPaths.fresh(spark, "download-monitor")
-    sink = DayUpsert(spark, paths.result)
-    sink.ensure_table()
-    counts = daily_download_counts(landing_stream(spark, data_dir, "fetches"))
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return sink.current().select("book_id", "day", "n_downloads", "n_failed", "n_late")
+    monitor = DownloadMonitor(spark, StreamPaths.fresh(spark, "download-monitor"))
+    monitor.run(data_dir)
+    return monitor.current()
 
 
 # Bad line counts -------------------------------------------------------------------

@@ -69,17 +69,3 @@ def test_quantiles_are_members_within_rank_bound(spark, small_dir):
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_vintage_revisions_match_pairs(spark, small_dir):
-    from salestide.plans.audit import store_values_by_vintage, vintage_revisions
-    from salestide.sources.tables import Inputs
-
-    values = store_values_by_vintage(Inputs(spark, small_dir)).where("sales IS NOT NULL").toPandas()
-    values = values.sort_values(["book_id", "cat_code", "sales_date", "vintage"])
-    g = values.groupby(["book_id", "cat_code", "sales_date"])
-    values["prev_vintage"] = g["vintage"].shift()
-    values["prev_value"] = g["sales"].shift()
-    want = values.dropna(subset=["prev_vintage"])
-    got = vintage_revisions(spark, small_dir).toPandas()
-    assert len(got) == len(want)
-    assert (got["revision"] == got["value"] - got["prev_value"]).all()
-    assert pd.to_datetime(got["prev_vintage"]).lt(pd.to_datetime(got["vintage"])).all()

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from compare import compare
 from salestide.plans import extract
-from salestide.sources.tables import read_table
+from salestide.sources.tables import SCHEMAS, read_table
 from salestide.streaming import ingest
 
 
@@ -45,12 +45,34 @@ def test_sheet_ingest_survives_restart(spark, small_dir, scratch):
     assert compare(got.toPandas(), want.toPandas()) == []
 
 
-def test_download_monitor_counts(spark, small_dir):
-    got = ingest.stream_download_monitor(spark, small_dir).toPandas()
-    f = read_table(spark, small_dir, "fetches").toPandas()
-    counted = f[f["landed_at"].notna() & (f["landed_at"] <= f["fetched_at"] + pd.Timedelta(days=30))]
-    assert got["n_downloads"].sum() == len(counted)
-    assert got[["book_id", "day"]].duplicated().sum() == 0
+def test_download_monitor_counts_in_any_order(spark, small_dir, scratch):
+    records = read_table(spark, small_dir, "fetches").toPandas().sort_values("landed_at")
+    counted = records[records["landed_at"] <= records["fetched_at"] + pd.Timedelta(days=30)]
+    late = counted["landed_at"] > counted["fetched_at"] + pd.Timedelta(days=1)
+    want = counted.assign(day=counted["fetched_at"].dt.date, n_failed=counted["http_status"] != 200, n_late=late).groupby(
+        ["book_id", "day"]).agg(n_downloads=("fetch_id", "size"), n_failed=("n_failed", "sum"), n_late=("n_late", "sum"))
+    want = sorted(want.reset_index().itertuples(index=False, name=None))
+
+    def rows(table):
+        return sorted((r["book_id"], r["day"], r["n_downloads"], r["n_failed"], r["n_late"]) for r in table.collect())
+
+    def land(frame, folder, name):
+        spark.createDataFrame(frame, SCHEMAS["fetches"]).coalesce(1).write.parquet(f"{folder}/fetches-{name}.parquet")
+
+    step = -(-len(records) // 4)
+    parts = [records.iloc[i:i + step].astype(object).where(lambda part: part.notna(), None) for i in range(0, len(records), step)]
+    for order in ("oldest", "newest"):
+        folder = f"{scratch}/{order}"
+        monitor = ingest.DownloadMonitor(spark, ingest.StreamPaths(f"{folder}-result", f"{folder}-checkpoint"))
+        for n, part in enumerate(parts if order == "oldest" else parts[::-1]):
+            land(part, folder, n)
+            monitor.run(folder)  # each run resumes where the last one stopped
+        assert rows(monitor.current()) == want
+        if order == "oldest":
+            closed = rows(monitor.closed())
+            last = records["fetched_at"].max() - pd.Timedelta(days=32)
+            assert len({row[:2] for row in closed}) == len(closed) and set(closed) <= set(want)
+            assert {row[:2] for row in want if pd.Timestamp(row[1]) < last} <= {row[:2] for row in closed}
 
 
 def test_bad_line_counts_count_each_line_once(spark):
