@@ -605,8 +605,8 @@ changes AS (
   SELECT *, lag(vintage) OVER w IS NULL OR value IS DISTINCT FROM lag(value) OVER w AS starts FROM since_first
   WINDOW w AS (PARTITION BY book_id, kind, series, sales_date ORDER BY vintage)
 )
-SELECT book_id, kind, series, sales_date, vintage AS valid_from, value,
-       lead(vintage) OVER (PARTITION BY book_id, kind, series, sales_date ORDER BY vintage) AS valid_to
+SELECT book_id, kind, series, sales_date, vintage AS valid_from,
+       lead(vintage) OVER (PARTITION BY book_id, kind, series, sales_date ORDER BY vintage) AS valid_to, value
 FROM changes WHERE starts"""
 
 CATEGORY_COMOVEMENT = "WITH c AS (" + CHANGE_SAME_MONTH_LAST_YEAR + """)
@@ -656,7 +656,7 @@ placed AS (
          (row_idx BETWEEN combined_first AND combined_last AND coalesce(trim(c0, ' '), '') <> '')
          OR (row_idx BETWEEN store_first AND store_last
              AND coalesce(trim(c0, ' '), '') NOT IN (SELECT cat_code FROM category_tree)) AS misplaced,
-         CASE WHEN row_idx = 3 THEN len(list_filter({MONTH_LIST}, c -> NOT ends_with(trim(c, ' '), f.year))) ELSE 0 END AS wrong
+         CASE WHEN row_idx = 3 THEN len(list_filter({MONTH_LIST}, lambda c: NOT ends_with(trim(c, ' '), f.year))) ELSE 0 END AS wrong
   FROM fetched f JOIN lines l USING (fetch_id)
 )
 SELECT f.fetch_id, any_value(f.book_id) AS book_id,
