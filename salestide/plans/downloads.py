@@ -1,8 +1,8 @@
-"""Checks of downloaded sheets before extraction, and what to download again."""
+"""Checks of downloaded sheets before extraction, what to download again, and crawls."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cells import MONTH_CELLS
@@ -64,3 +64,38 @@ def sheets_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that must be downloaded again so that extraction sees every year."""
     i = Inputs(spark, data_dir)
     return to_refetch(i.sheet_lines, i.fetches, i.books)
+
+
+def crawls(fetches: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Runs of a workbook's downloads without a longer pause, and the sheets that each run lost.
+
+    Downloads are first gathered within days, so that the order of all of a
+    workbook's downloads is never needed in one task, and then across midnight.
+    """
+    pause = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(start)
+        return rows.withColumn("paused", F.col(start) - F.lag(end).over(in_order) > pause).withColumn(
+            name, F.count_if("paused").over(in_order)).drop("paused")
+
+    day, piece = ["book_id", "day"], ["book_id", "day", "piece"]
+    timed = fetches.select("book_id", F.trim("sheet_name").alias("sheet"), "fetched_at", "http_status",
+                           F.to_date("fetched_at").alias("day"))
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    by_sheet = numbered(timed, day, "fetched_at", "fetched_at", "piece").groupBy(*piece, "sheet").agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.count_if(ok).alias("n_ok"))
+    pieces = by_sheet.groupBy(*piece).agg(F.min("first").alias("piece_first"), F.max("last").alias("piece_last"))
+    joined = numbered(pieces, ["book_id"], "piece_first", "piece_last", "crawl").select(*piece, "crawl")
+    return by_sheet.join(joined, piece).groupBy("book_id", "crawl", "sheet").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("n_ok").alias("n_ok")).groupBy(
+        "book_id", "crawl").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_downloads"),
+        F.count("sheet").alias("n_sheets"), F.sum(F.col("n") - F.col("n_ok")).alias("n_failed"),
+        F.count_if(F.col("n_ok") == 0).alias("n_lost")).drop("crawl")
+
+
+def download_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Each workbook's crawls, and how many of their sheets never arrived."""
+    return crawls(Inputs(spark, data_dir).fetches, gap_minutes)
