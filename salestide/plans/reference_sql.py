@@ -676,6 +676,124 @@ SELECT book_id, sheet_year, newest_vintage, held_vintage, coalesce(n, 0) AS n_ba
 FROM due LEFT JOIN held USING (book_id, sheet_year) LEFT JOIN counted USING (book_id, sheet_year)
 WHERE held_vintage IS NULL OR held_vintage < newest_vintage OR n > 0"""
 
+MONTHLY = """
+monthly AS (
+  SELECT 'store' AS kind, book_id, cat_code AS series, sales_date, max(sales) AS value
+  FROM store_months WHERE sales IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'combined', book_id, cat_name, sales_date, max(sales) FROM combined_months WHERE sales IS NOT NULL GROUP BY ALL
+)"""
+
+CATEGORY_ROLLUP = "WITH RECURSIVE" + MONTHLY + """,
+below AS (
+  SELECT cat_code AS top, cat_code AS part FROM category_tree
+  UNION SELECT b.top, t.cat_code FROM below b JOIN category_tree t ON t.parent_code = b.part
+),
+own AS (
+  SELECT book_id, series AS part, year(sales_date) AS year, sum(value) AS sales
+  FROM monthly WHERE kind = 'store' GROUP BY ALL
+),
+covered AS (
+  SELECT DISTINCT o.book_id, o.year, b.top AS part FROM own o JOIN below b USING (part) WHERE b.top <> b.part
+)
+SELECT f.book_id, b.top AS cat_code, CAST(f.year AS INTEGER) AS year, CAST(max(o.sales) AS BIGINT) AS own_sales,
+       CAST(sum(f.sales) AS BIGINT) AS total_sales, count(*) AS n_parts
+FROM (SELECT * FROM own ANTI JOIN covered USING (book_id, year, part)) f JOIN below b USING (part)
+LEFT JOIN own o ON o.book_id = f.book_id AND o.year = f.year AND o.part = b.top
+GROUP BY ALL"""
+
+AREA_GROWTH = "WITH" + MONTHLY + """,
+years AS (
+  SELECT book_id, series, year(sales_date) AS year, sum(value) AS total FROM monthly
+  WHERE kind = 'store' AND series IN (SELECT cat_code FROM category_tree WHERE depth = 1)
+  GROUP BY ALL HAVING count(*) = 12
+),
+pairs AS (
+  SELECT b.book_id, b.series, b.year, a.total AS t0, b.total AS t1
+  FROM years a JOIN years b ON b.book_id = a.book_id AND b.series = a.series AND b.year = a.year + 1
+),
+nation AS (
+  SELECT series, year, t0 AS n0, t1 AS n1, sum(t1) OVER (PARTITION BY year) / sum(t0) OVER (PARTITION BY year) - 1 AS g
+  FROM pairs WHERE book_id = 1 AND t0 <> 0
+)
+SELECT book_id, CAST(year AS INTEGER) AS year, count(*) AS n_categories, CAST(sum(t0) AS BIGINT) AS prev_sales,
+       CAST(sum(t1 - t0) AS BIGINT) AS change, sum(t0 * g) AS nation_part, sum(t0 * (n1 / n0 - 1 - g)) AS mix_part,
+       sum(t1 - t0 * (n1 / n0)) AS area_part
+FROM pairs JOIN nation USING (series, year) WHERE book_id <> 1 GROUP BY ALL"""
+
+YEAR_TO_DATE = EXTRACT_BASE.replace("JOIN chosen_done c", "JOIN chosen_all c") + """,
+newest AS (SELECT book_id, max(sheet_year) AS newest FROM chosen_all GROUP BY book_id),
+series AS (
+  SELECT book_id, 'store' AS kind, cat_code AS series, sheet_year, sales_date, sales FROM store_long
+  UNION ALL SELECT book_id, 'combined', cat_name, sheet_year, sales_date, sales FROM combined_long
+),
+both_years AS (
+  SELECT book_id, kind, series, newest AS year, month(sales_date) AS m,
+         max(sales) FILTER (WHERE sheet_year = newest) AS s1, max(sales) FILTER (WHERE sheet_year = newest - 1) AS s0
+  FROM series JOIN newest USING (book_id) WHERE series <> '' GROUP BY ALL
+)
+SELECT book_id, kind, series, year, make_date(year, max(m), 1) AS last_month, count(*) AS n_months,
+       CAST(sum(s1) AS BIGINT) AS sales, CAST(sum(s0) AS BIGINT) AS prev_sales,
+       CASE WHEN sum(s0) <> 0 THEN sum(s1) / sum(s0) - 1 END AS change
+FROM both_years WHERE s1 IS NOT NULL AND s0 IS NOT NULL GROUP BY book_id, kind, series, year"""
+
+OUTLIER_MONTHS = "WITH" + MONTHLY + """,
+others AS (
+  SELECT m.*, o.value AS other, row_number() OVER (
+           PARTITION BY m.kind, m.book_id, m.series, m.sales_date
+           ORDER BY abs(year(o.sales_date) - year(m.sales_date)), o.sales_date) AS nearness
+  FROM monthly m JOIN monthly o ON o.kind = m.kind AND o.book_id = m.book_id AND o.series = m.series
+   AND month(o.sales_date) = month(m.sales_date) AND o.sales_date <> m.sales_date
+),
+judged AS (
+  SELECT kind, book_id, series, sales_date, value, CAST(median(other) AS BIGINT) AS usual
+  FROM others WHERE nearness <= 3 GROUP BY ALL HAVING count(*) = 3 AND median(other) <> 0
+),
+spread AS (
+  SELECT kind, book_id, series, median(abs(value / usual - 1)) AS spread FROM judged GROUP BY ALL
+)
+SELECT book_id, kind, series, sales_date, value, usual, value / usual - 1 AS deviation
+FROM judged JOIN spread USING (kind, book_id, series) WHERE abs(value / usual - 1) > 8 * spread"""
+
+DOWNLOAD_BURSTS = """
+WITH paused AS (
+  SELECT *, coalesce(fetched_at - lag(fetched_at) OVER w > INTERVAL 60 MINUTE, false) AS pause
+  FROM fetches WINDOW w AS (PARTITION BY book_id ORDER BY fetched_at, fetch_id)
+),
+numbered AS (
+  SELECT *, sum(CAST(pause AS INTEGER)) OVER (PARTITION BY book_id ORDER BY fetched_at, fetch_id) AS crawl FROM paused
+),
+sheets AS (
+  SELECT book_id, crawl, trim(sheet_name, ' ') AS sheet, min(fetched_at) AS first, max(fetched_at) AS last, count(*) AS n,
+         count(*) FILTER (WHERE http_status = 200) AS n_ok
+  FROM numbered GROUP BY ALL
+)
+SELECT book_id, min(first) AS started_at, max(last) AS ended_at, CAST(sum(n) AS BIGINT) AS n_downloads,
+       count(*) AS n_sheets, CAST(sum(n - n_ok) AS BIGINT) AS n_failed, count(*) FILTER (WHERE n_ok = 0) AS n_lost
+FROM sheets GROUP BY book_id, crawl"""
+
+LOAD_PREVIEW = CLEAN_BASE + """,
+after_load AS (
+  SELECT 'store' AS table_name, book_id, cat_code AS series, sales_date, list_sort(list(sales)) AS content
+  FROM patched WHERE action <> 'drop' GROUP BY ALL
+  UNION ALL
+  SELECT 'combined', book_id, cat_name, sales_date, list_sort(list(sales)) FROM combined_long GROUP BY ALL
+),
+before_load AS (
+  SELECT 'store' AS table_name, book_id, cat_code AS series, sales_date, list_sort(list(sales)) AS content
+  FROM store_months GROUP BY ALL
+  UNION ALL
+  SELECT 'combined', book_id, cat_name, sales_date, list_sort(list(sales)) FROM combined_months GROUP BY ALL
+),
+cells AS (
+  SELECT table_name, book_id, CAST(year(sales_date) AS INTEGER) AS year, a.content AS a, b.content AS b
+  FROM after_load a FULL JOIN before_load b USING (table_name, book_id, series, sales_date)
+)
+SELECT table_name, book_id, year, count(*) FILTER (WHERE b IS NULL) AS n_added,
+       count(*) FILTER (WHERE a IS NULL) AS n_removed, count(*) FILTER (WHERE a <> b) AS n_changed,
+       count(*) FILTER (WHERE a = b) AS n_same
+FROM cells GROUP BY ALL HAVING count(a) > 0"""
+
 QUERIES: dict[str, str] = {
     "latest_sheet_selection": LATEST_SHEET_SELECTION,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES,
@@ -745,4 +863,10 @@ QUERIES: dict[str, str] = {
     "sales_downturns": SALES_DOWNTURNS,
     "sheet_layout_check": SHEET_LAYOUT_CHECK,
     "sheets_to_refetch": SHEETS_TO_REFETCH,
+    "category_rollup": CATEGORY_ROLLUP,
+    "area_growth": AREA_GROWTH,
+    "year_to_date": YEAR_TO_DATE,
+    "outlier_months": OUTLIER_MONTHS,
+    "download_bursts": DOWNLOAD_BURSTS,
+    "load_preview": LOAD_PREVIEW,
 }
