@@ -125,14 +125,14 @@ def test_crawls_pass_midnight_and_forgive_retries(spark):
     assert found[0]["ended_at"] == at + dt.timedelta(minutes=85)
 
 
-def test_report_run_saves_each_report(spark, small_dir, scratch):
-    folder, codes = os.path.join(scratch, "saved"), ["441", "4411"]
-    found = report_set.analysis_reports(spark, small_dir, from_year=2005, to_year=2012, codes=codes, save_to=folder).toPandas()
+def test_report_run_saves_each_report(spark, odd_dir, scratch):
+    folder, codes = os.path.join(scratch, "saved"), ["4423", "4424"]
+    found = report_set.analysis_reports(spark, odd_dir, from_year=2005, to_year=2012, codes=codes, save_to=folder).toPandas()
     assert sorted(os.listdir(folder)) == sorted(f.__name__ for f in (
         *report_set.TRENDS, *report_set.BY_CODE, *report_set.SHARES))
     assert {d.year for d in found["sales_date"]} <= set(range(2005, 2013))
     assert set(found["series"]) <= {*codes, reports.HEADLINE}
-    years = report_set.stored_years(spark, small_dir, os.path.join(scratch, "years"), 2005, 2012)
+    years = report_set.stored_years(spark, odd_dir, os.path.join(scratch, "years"), 2005, 2012)
     alone = reports.compare_monthly(spark, years, codes).where(F.col("sales").isNotNull())
     same = found[(found["report"] == "compare_monthly") & found["value"].notna()]
     assert len(same) == alone.count() > 0
