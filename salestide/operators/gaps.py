@@ -47,15 +47,15 @@ def triage(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int = 5) -
 
 
 def with_actions(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int = 5,
-                 fill: bool = True) -> DataFrame:
+                 fill: bool = True, tasks: int | None = None) -> DataFrame:
     """Tag every extracted store row with its category-year's action and,
     with ``fill``, the rounded linear fill of a NULL in an 'interpolate'
     year (column ``patched``; other rows keep their value).
 
-    The rows are hash-partitioned by series once; every window below reuses
-    that partitioning.
+    The rows are hash-partitioned by series once, into ``tasks`` parts if
+    given; every window below reuses that partitioning.
     """
-    df = store_rows.repartition(*SERIES).withColumn("_year", F.year("sales_date"))
+    df = store_rows.repartition(*([tasks] if tasks else []), *SERIES).withColumn("_year", F.year("sales_date"))
     if fill:
         df = fill_linear(df, SERIES, "sales_date", "sales", out="_fill")
     n_missing = F.count_if(F.col("sales").isNull()).over(Window.partitionBy(*SERIES, "_year"))
@@ -74,9 +74,10 @@ def without_dropped(labelled: DataFrame) -> DataFrame:
         *SERIES, "cat_name", "sales_date", F.col("patched").alias("sales"))
 
 
-def clean(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int = 5) -> DataFrame:
+def clean(store_rows: DataFrame, interpolate_max: int = 3, drop_min: int = 5,
+          tasks: int | None = None) -> DataFrame:
     """Interpolate small gaps, keep mid-size gaps and drop sparse years."""
-    return without_dropped(with_actions(store_rows, interpolate_max, drop_min))
+    return without_dropped(with_actions(store_rows, interpolate_max, drop_min, tasks=tasks))
 
 
 def drop_accounting(store_rows: DataFrame, cleaned: DataFrame, drop_min: int = 5) -> DataFrame:
@@ -89,14 +90,14 @@ def drop_accounting(store_rows: DataFrame, cleaned: DataFrame, drop_min: int = 5
 
 
 def audited_clean(store_rows: DataFrame, interpolate_max: int = 3,
-                  drop_min: int = 5) -> tuple[DataFrame, DataFrame]:
+                  drop_min: int = 5, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The cleaned rows and the report of the gaps that were filled or dropped.
 
     Fails when the rows removed differ from the rows marked for dropping. The
     labelled rows are checkpointed, so the sheets are read once for all three.
     """
     checkpoint_root(store_rows.sparkSession)
-    labelled = with_actions(store_rows, interpolate_max, drop_min).checkpoint(eager=True)
+    labelled = with_actions(store_rows, interpolate_max, drop_min, tasks=tasks).checkpoint(eager=True)
     cleaned = without_dropped(labelled)
     require_passed(drop_accounting(labelled, cleaned, drop_min))
     return cleaned, gap_runs(triage(labelled, interpolate_max, drop_min))

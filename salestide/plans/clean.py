@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 from ..operators import gaps
 from ..session import new_work_dir
 from ..sources.tables import Inputs
-from .extract import extraction
+from .extract import Extraction, extraction
 
 STORE_COLUMNS = ["book_id", "cat_code", "cat_name", "sales_date", "sales"]
 
 
+def _extraction(spark: SparkSession, data_dir: str) -> Extraction:
+    return extraction(Inputs(spark, data_dir))
+
+
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction(Inputs(spark, data_dir)).store.select(*STORE_COLUMNS)
+    return _extraction(spark, data_dir).store.select(*STORE_COLUMNS)
+
+
+def _with_actions(spark: SparkSession, data_dir: str, fill: bool = False) -> DataFrame:
+    ex = _extraction(spark, data_dir)
+    return gaps.with_actions(ex.store.select(*STORE_COLUMNS), fill=fill, tasks=ex.tasks)
 
 
 def gap_triage(spark: SparkSession, data_dir: str, interpolate_max: int = 3,
@@ -34,7 +43,8 @@ def clean_store_sales(spark: SparkSession, data_dir: str, interpolate_max: int =
 
     The report of filled and dropped gaps is written to ``report_path``, or
     else to a new folder under the session's checkpoint folder."""
-    cleaned, report = gaps.audited_clean(_store(spark, data_dir), interpolate_max, drop_min)
+    ex = _extraction(spark, data_dir)
+    cleaned, report = gaps.audited_clean(ex.store.select(*STORE_COLUMNS), interpolate_max, drop_min, ex.tasks)
     report.write.parquet(report_path or f"{new_work_dir(spark, 'clean')}/gap_report")
     return cleaned
 
@@ -43,7 +53,7 @@ def patch_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the NULLs of 'interpolate' category-years, change nothing else
     and remove nothing."""
     return (
-        gaps.with_actions(_store(spark, data_dir))
+        _with_actions(spark, data_dir, fill=True)
         .select("book_id", "cat_code", "cat_name", "sales_date", F.col("patched").alias("sales"))
     )
 
@@ -51,7 +61,7 @@ def patch_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_sparse_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every row of category-years triaged 'drop'."""
     return (
-        gaps.with_actions(_store(spark, data_dir), fill=False)
+        _with_actions(spark, data_dir)
         .where(F.col("action") != "drop")
         .select(*STORE_COLUMNS)
     )
@@ -63,7 +73,7 @@ def select_flagged_groups(spark: SparkSession, data_dir: str,
     if action not in gaps.ACTIONS:
         raise ValueError(f"unknown action {action!r}")
     return (
-        gaps.with_actions(_store(spark, data_dir), fill=False)
+        _with_actions(spark, data_dir)
         .where(F.col("action") == action)
         .select(*STORE_COLUMNS, "action")
     )
@@ -94,9 +104,9 @@ def nulls_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def summary_frame(store: DataFrame) -> DataFrame:
+def summary_frame(store: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per-workbook accounting of one cleaning pass, in one aggregation."""
-    tagged = gaps.with_actions(store, fill=False)
+    tagged = gaps.with_actions(store, fill=False, tasks=tasks)
     action = F.col("action")
     return tagged.groupBy("book_id").agg(
         F.count("*").alias("rows_in"),
@@ -109,10 +119,12 @@ def summary_frame(store: DataFrame) -> DataFrame:
 def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows dropped, values slated for interpolation and rows out
     per workbook; rows in always equals rows out plus rows dropped."""
-    return summary_frame(_store(spark, data_dir))
+    ex = _extraction(spark, data_dir)
+    return summary_frame(ex.store.select(*STORE_COLUMNS), ex.tasks)
 
 
 def check_drop_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by cleaning must equal rows in groups marked 'drop'."""
-    store = _store(spark, data_dir)
-    return gaps.drop_accounting(store, gaps.clean(store))
+    ex = _extraction(spark, data_dir)
+    store = ex.store.select(*STORE_COLUMNS)
+    return gaps.drop_accounting(store, gaps.clean(store, tasks=ex.tasks))

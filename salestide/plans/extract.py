@@ -33,6 +33,7 @@ class Extraction:
     combined: DataFrame        # long roll-up rows
     store: DataFrame           # long store rows
     totals: DataFrame          # published annual totals, NULLs included
+    tasks: int | None = None   # into how many tasks its rows are dealt out
 
 
 def extraction(inputs: Inputs, *, year_from: int | None = None,
@@ -55,6 +56,7 @@ def extraction(inputs: Inputs, *, year_from: int | None = None,
         combined=sheets.unpivot_combined(rows),
         store=sheets.unpivot_store(rows),
         totals=sheets.published_totals(rows),
+        tasks=inputs.tasks,
     )
 
 

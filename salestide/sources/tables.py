@@ -6,6 +6,8 @@ and lets the scan prune columns and push filters into Parquet.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,6 +88,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Rows of a table that one task gets, about, where all its rows are dealt out.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Into how many tasks the rows of a table are dealt out.
+
+    Adaptive execution merges small partitions into about one per core, so the
+    memory that sorts and windows take in a task would grow with the table.
+    Counting a stored table reads only the footers of its files.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+
+
 class Inputs:
     """Lazy access to the input tables of one data folder."""
 
@@ -93,6 +109,11 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
 
+    @cached_property
+    def tasks(self) -> int:
+        """Into how many tasks rows made from sheet lines are dealt out."""
+        return tasks_for(self.sheet_lines)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)

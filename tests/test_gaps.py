@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from salestide.operators import gaps
+from salestide.sources import tables
 
 SCHEMA = "book_id long, cat_code string, cat_name string, sales_date date, sales long"
 
@@ -84,3 +85,12 @@ def test_gap_runs(spark):
     runs = gaps.gap_runs(gaps.triage(spark.createDataFrame(rows, SCHEMA)))
     assert [(r["year"], r["new_run"]) for r in runs.orderBy("year").collect()] == [
         (2015, False), (2016, False), (2018, True)]
+
+
+def test_tasks_grow_with_the_sheet_lines(spark, monkeypatch):
+    lines = spark.range(1000)
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    assert tables.tasks_for(lines) == 100
+    labelled = gaps.with_actions(triage_case(spark), tasks=tables.tasks_for(lines))
+    assert labelled.rdd.getNumPartitions() == 100
+    assert sorted(labelled.collect()) == sorted(gaps.with_actions(triage_case(spark)).collect())
