@@ -68,15 +68,19 @@ def values_by_vintage(i: Inputs, kinds: tuple[str, ...] = ("store", "combined"))
     progress included. ``series`` is the category code of store lines and the
     name of roll-up lines. Lines with unreadable cells or without series are
     left out; of lines that share one in a sheet, the largest value counts.
-    Rows are dealt out by cell, so a cell's vintages lie together.
+    Lines are dealt out by series before their months become rows, so a cell's
+    vintages lie together and only a twelfth of the rows moves.
     """
     chosen = sheets.choose_sheets_per_vintage(i.sheet_lines, i.fetches)
-    selected = sheets.chosen_lines(i.sheet_lines, chosen)
+    selected = sheets.chosen_lines(i.sheet_lines, chosen, copies=True)
     rows = sheets.readable_block_rows(selected, i.books).where(F.col("block").isin(*kinds)).withColumns({
         "kind": F.col("block"), "series": F.when(F.col("block") == "store", clean_code("code")).otherwise(clean_name("name"))})
     rows = rows.where(F.coalesce(F.col("series"), F.lit("")) != "")
-    values = sheets.unpivot_months(rows, keep=["book_id", "kind", "series", "vintage"])
-    return values.repartition(*CELL).groupBy(*CELL, "vintage").agg(F.max("sales").alias("value"))
+    series = ["book_id", "kind", "series"]
+    dealt = rows.select(*series, "vintage", "sheet_year", *[f"m{m:02d}" for m in range(1, 13)]).repartition(
+        2 * i.tasks, *series)
+    values = sheets.unpivot_months(dealt, keep=[*series, "vintage"])
+    return values.groupBy(*CELL, "vintage").agg(F.max("sales").alias("value"))
 
 
 def value_versions(values: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from salestide.functions.cells import CELL_COLUMNS
 from salestide.plans import audit, downloads
+from salestide.sources import sheets as sheet_lines
 from salestide.sources.tables import SCHEMAS, Inputs
 
 BOOK = (1, "00", "A", 2016, 5, 5, 6, 8, None)
@@ -74,3 +77,19 @@ def test_layout_and_sheets_to_fetch_again(spark, scratch):
     later = i.fetches.where("fetch_id <> 1")
     assert {r["sheet_year"]: r["held_vintage"] for r in downloads.to_refetch(i.sheet_lines, later, i.books).collect()} == {
         2016: None, 2017: old}
+
+
+def test_grid_has_each_line_once(spark, history):
+    i = history[1]
+    grid = sheet_lines.sheet_grid(i.sheet_lines)
+    assert sorted(map(str, grid.collect())) == sorted(map(str, i.sheet_lines.select(
+        "fetch_id", "book_id", F.trim("sheet_name").cast("int").alias("sheet_year"), "row_idx", *CELL_COLUMNS).distinct().collect()))
+    changed = i.sheet_lines.limit(1).withColumns({"fetch_id": F.lit(None).cast("long"), "c1": F.lit("x")})
+    assert sheet_lines.sheet_grid(changed.union(changed)).count() == 1
+
+
+def test_vintages_are_dealt_out_by_line(history, capsys):
+    audit.values_by_vintage(history[1]).explain()
+    plan = capsys.readouterr().out
+    # Months become rows (Generate) after the lines were dealt out, and stay there.
+    assert "Exchange" not in plan[:plan.index("Generate")]
