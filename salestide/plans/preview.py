@@ -18,9 +18,10 @@ def load_changes(ex: Extraction, store: DataFrame, combined: DataFrame, *,
 
     A cell is one month of a category or roll-up; it is the same if all its
     sales are, repeats and nulls included. Only workbook-years that the load
-    would replace are listed. Both sides are counted together, so nothing is joined.
+    would replace are listed. Both sides are dealt out by cell once and counted
+    together, so nothing is joined.
     """
-    cleaned = gaps.without_dropped(gaps.with_actions(ex.store, interpolate_max, drop_min))
+    cleaned = gaps.without_dropped(gaps.with_actions(ex.store, interpolate_max, drop_min, tasks=ex.tasks))
 
     def side(rows: DataFrame, table: str, name: str, new: bool) -> DataFrame:
         return rows.select(F.lit(table).alias("table_name"), "book_id", F.col(name).alias("series"), "sales_date",
@@ -28,7 +29,7 @@ def load_changes(ex: Extraction, store: DataFrame, combined: DataFrame, *,
 
     rows = side(cleaned, "store", "cat_code", True).union(side(store, "store", "cat_code", False)).union(
         side(ex.combined, "combined", "cat_name", True)).union(side(combined, "combined", "cat_name", False))
-    values = rows.groupBy(*CELL, "sales").agg(
+    values = rows.repartition(*([ex.tasks] if ex.tasks else []), *CELL).groupBy(*CELL, "sales").agg(
         F.count_if("new").alias("after"), F.count_if(~F.col("new")).alias("before"))
     cells = values.groupBy(*CELL).agg(
         F.sum("after").alias("after"), F.sum("before").alias("before"),
