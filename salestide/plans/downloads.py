@@ -24,15 +24,17 @@ def layout_check(lines: DataFrame, fetches: DataFrame, books: DataFrame, tree: D
         layout, "book_id")
     # The codes are a fixed table of a few dozen rows.
     codes = F.broadcast(tree.select(F.col("cat_code").alias("code"), F.lit(True).alias("known")))
-    labels = [F.coalesce(~F.trim(c).endswith(F.col("year")), F.lit(False)).cast("int") for c in MONTH_CELLS]
-    placed = lines.select("fetch_id", "row_idx", "c0", *MONTH_CELLS).distinct().join(fetched, "fetch_id").join(
+    # Month cells matter in the header line only, so those of other lines are left behind.
+    header = F.when(F.col("row_idx") == HEADER_LINE, F.array(*MONTH_CELLS))
+    wrong = F.size(F.filter("labels", lambda label: ~F.trim(label).endswith(F.col("year"))))
+    placed = lines.select("fetch_id", "row_idx", "c0", header.alias("labels")).distinct().join(fetched, "fetch_id").join(
         codes, F.trim("c0") == F.col("code"), "left")
     blank = F.coalesce(F.trim("c0"), F.lit("")) == ""
     in_combined, in_store = (F.col("row_idx").between(F.col(f"{b}_first"), F.col(f"{b}_last")) for b in ("combined", "store"))
     found = placed.groupBy("fetch_id").agg(
         F.count_if(F.col("row_idx").between(F.col("combined_first"), F.col("store_last"))).alias("n_found"),
         F.count_if((in_combined & ~blank) | (in_store & F.col("known").isNull())).alias("n_misplaced"),
-        F.sum(F.when(F.col("row_idx") == HEADER_LINE, sum(labels)).otherwise(0)).alias("n_wrong_year"))
+        F.sum(F.when(F.col("row_idx") == HEADER_LINE, wrong).otherwise(0)).alias("n_wrong_year"))
     wanted = F.greatest(F.lit(0), F.col("store_last") - F.col("combined_first") + 1)
     return fetched.join(found, "fetch_id", "left").select(
         "fetch_id", "book_id", (wanted - F.coalesce("n_found", F.lit(0))).cast("long").alias("n_missing"),

@@ -93,3 +93,10 @@ def test_vintages_are_dealt_out_by_line(history, capsys):
     plan = capsys.readouterr().out
     # Months become rows (Generate) after the lines were dealt out, and stay there.
     assert "Exchange" not in plan[:plan.index("Generate")]
+
+
+def test_layout_check_leaves_month_cells_behind(history, capsys):
+    i = history[1]
+    downloads.layout_check(i.sheet_lines, i.fetches, i.books, i.category_tree).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not [line for line in plan if "HashAggregate(" in line and "c13#" in line]
