@@ -33,27 +33,26 @@ def one_per_date(df: DataFrame, keys: Keys, time: str = "sales_date",
 
 def on_date_spine(df: DataFrame, *, spine_keys: Keys, series_key: str,
                   time: str = "sales_date", value: str = "sales",
-                  codes: Sequence[str] | None = None) -> DataFrame:
+                  codes: Sequence[str] | None = None, tasks: int | None = None) -> DataFrame:
     """Lay every series on the common date spine of its group.
 
     The spine of a group (``spine_keys``, e.g. one workbook) is every
     distinct date of any of its rows in ``df``, taken before ``codes``
     narrows the series (exact text match on ``series_key``; default all).
     The value on a spine date is the maximum of the series' rows on that
-    date, NULL when it has none. Repeated rows are reduced map-side first;
-    the result is hash-partitioned by the full series key, ready for
-    per-series windows.
+    date, NULL when it has none. The result is hash-partitioned by the full
+    series key, into ``tasks`` parts if given, ready for per-series windows.
     """
     keys = [*spine_keys, series_key]
     chosen_rows = df if codes is None else df.where(F.col(series_key).isin(list(codes)))
-    values = one_per_date(chosen_rows, keys, time, value)
+    values = chosen_rows.select(*keys, time, value)
     spine = df.select(*spine_keys, time).distinct()
     chosen = chosen_rows.select(*keys).distinct()
     null_value = F.lit(None).cast(df.schema[value].dataType)
     grid = chosen.join(spine, list(spine_keys)).withColumn(value, null_value)
     return (
         values.unionByName(grid)
-        .repartition(*keys)
+        .repartition(*([tasks] if tasks else []), *keys)
         .groupBy(*keys, time)
         .agg(F.max(value).alias(value))
     )

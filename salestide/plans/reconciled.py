@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import read_table, tasks_for
 from .forecast import seasonal_growth_forecast
 from .growth import monthly_values
 from .reports import prepared_store_series
@@ -70,7 +70,7 @@ def reconciled_forecasts(spark: SparkSession, data_dir: str, horizon: int = 12)
         return rows.select("book_id", F.struct("cat_code", F.lit(part).alias("part")).alias("cat_code"), "sales_date", "sales")
 
     # Rests are series like any other, on the calendar of their workbook.
-    series = prepared_store_series(parts(store, "whole").union(parts(rest, "rest")))
+    series = prepared_store_series(parts(store, "whole").union(parts(rest, "rest")), tasks=2 * tasks_for(store))
     forecasts = seasonal_growth_forecast(series, ["book_id", "cat_code"], horizon).where("status = 'ok'").select(
         "book_id", "cat_code.cat_code", "cat_code.part", "sales_date", "forecast")
     children = rest.groupBy("book_id", "cat_code").agg(F.max("n_children").alias("n_children"))

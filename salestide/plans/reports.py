@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import seasonal, series
-from ..sources.tables import read_table
+from ..sources.tables import read_table, tasks_for
 
 SERIES = ["book_id", "cat_code"]
 HEADLINE = "All retail and food services"
@@ -32,11 +32,14 @@ def _cutoff(df: DataFrame, cutoff: str | dt.date | None) -> DataFrame:
 
 
 def prepared_store_series(store: DataFrame, codes: Sequence[str] | None = None,
-                          cutoff: str | dt.date | None = None, fill: bool = True) -> DataFrame:
+                          cutoff: str | dt.date | None = None, fill: bool = True,
+                          tasks: int | None = None) -> DataFrame:
     """Chosen store series on their workbook's date spine, optionally filled
-    (``sales`` becomes DOUBLE when filled)."""
+    (``sales`` becomes DOUBLE when filled). They are dealt out to ``tasks``
+    tasks, by default in proportion to the rows of ``store``."""
     rows = _cutoff(store.select("book_id", "cat_code", "sales_date", "sales"), cutoff)
-    laid = series.on_date_spine(rows, spine_keys=["book_id"], series_key="cat_code", codes=codes)
+    laid = series.on_date_spine(rows, spine_keys=["book_id"], series_key="cat_code", codes=codes,
+                                tasks=tasks or tasks_for(store))
     return series.fill_linear(laid, SERIES) if fill else laid
 
 

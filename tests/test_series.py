@@ -136,3 +136,10 @@ def test_share_is_ratio_of_sums(spark):
     joined = _with_parent(annual, annual, pairs, "sales_date", "sales")
     row = joined.select((F.col("sales") / F.col("_whole")).alias("share")).first()
     assert row["share"] == pytest.approx(0.25)
+
+
+def test_date_spine_is_dealt_out_to_the_given_tasks(spark):
+    df = spark.createDataFrame([(1, "A", dt.date(2017, m, 1), m) for m in range(1, 13)],
+                               "book_id long, cat_code string, sales_date date, sales long")
+    laid = series.on_date_spine(df, spine_keys=["book_id"], series_key="cat_code", tasks=30)
+    assert laid.rdd.getNumPartitions() == 30 and laid.count() == 12
