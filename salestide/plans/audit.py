@@ -68,17 +68,20 @@ def values_by_vintage(i: Inputs, kinds: tuple[str, ...] = ("store", "combined"))
     progress included. ``series`` is the category code of store lines and the
     name of roll-up lines. Lines with unreadable cells or without series are
     left out; of lines that share one in a sheet, the largest value counts.
-    Lines are dealt out by series before their months become rows, so a cell's
-    vintages lie together and only a twelfth of the rows moves.
+    Lines are cut down to their series and numbers before they meet the chosen
+    downloads, and dealt out by series before their months become rows. So no
+    text of a sheet moves, a cell's vintages lie together and only a twelfth
+    of the rows moves.
     """
-    chosen = sheets.choose_sheets_per_vintage(i.sheet_lines, i.fetches)
-    selected = sheets.chosen_lines(i.sheet_lines, chosen, copies=True)
-    rows = sheets.readable_block_rows(selected, i.books).where(F.col("block").isin(*kinds)).withColumns({
+    chosen = sheets.choose_sheets_per_vintage(i.sheet_lines, i.fetches).select("fetch_id", "sheet_year", "vintage")
+    unplaced = i.sheet_lines.withColumns({"sheet_year": F.lit(None).cast("int"), "vintage": F.lit(None).cast("date")})
+    rows = sheets.readable_block_rows(unplaced, i.books).where(F.col("block").isin(*kinds)).withColumns({
         "kind": F.col("block"), "series": F.when(F.col("block") == "store", clean_code("code")).otherwise(clean_name("name"))})
     rows = rows.where(F.coalesce(F.col("series"), F.lit("")) != "")
     series = ["book_id", "kind", "series"]
-    dealt = rows.select(*series, "vintage", "sheet_year", *[f"m{m:02d}" for m in range(1, 13)]).repartition(
-        2 * i.tasks, *series)
+    # The downloads are the side that is hashed, so the lines need no sorting.
+    placed = rows.select("fetch_id", *series, *sheets.MONTHS).join(chosen.hint("shuffle_hash"), "fetch_id")
+    dealt = placed.select(*series, "vintage", "sheet_year", *sheets.MONTHS).repartition(2 * i.tasks, *series)
     values = sheets.unpivot_months(dealt, keep=[*series, "vintage"])
     return values.groupBy(*CELL, "vintage").agg(F.max("sales").alias("value"))
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cells import cell_to_sales, clean_code, clean_name, month_start
+from ..functions.cells import clean_code, clean_name, month_start
 from ..sources import sheets
 from ..sources.tables import Inputs
 
@@ -158,11 +158,11 @@ def extract_frame(ex: Extraction) -> DataFrame:
     kind = F.when(is_store, F.lit("store")).otherwise(F.lit("combined"))
     months = [
         F.struct(kind.alias("kind"), month_start("sheet_year", m).alias("sales_date"),
-                 cell_to_sales(f"m{m:02d}").alias("sales"))
-        for m in range(1, 13)
+                 F.col(column).alias("sales"))
+        for m, column in enumerate(sheets.MONTHS, 1)
     ]
     total = F.struct(F.lit("total").alias("kind"), F.lit(None).cast("date").alias("sales_date"),
-                     cell_to_sales("total").alias("sales"))
+                     F.col("total").alias("sales"))
     return ex.rows.select(
         "book_id", F.col("sheet_year").alias("year"),
         F.when(is_store, clean_code("code")).alias("cat_code"), clean_name("name").alias("cat_name"),

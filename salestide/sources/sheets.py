@@ -10,8 +10,9 @@ workbook's layout.
 Scale notes: choosing a download is an aggregation over ``fetches`` (one row
 per download, partially aggregated before the shuffle, so a hot workbook is
 harmless). The chosen-download table has one row per workbook-year; it is
-joined to the lines by ``fetch_id`` and adaptive execution broadcasts it only
-when its measured size is under the broadcast threshold. Copies of a line
+broadcast to the lines, so only the lines that are read ever move. One
+download per vintage is many more rows, so there the lines are cut down to
+their numbers before they are dealt out by ``fetch_id``. Copies of a line
 (identical rows, by the data's promise) are removed with a partially
 aggregated hash ``distinct``, so even a line copied many times collapses
 map-side.
@@ -35,6 +36,7 @@ from ..functions.cells import (
 )
 
 GRID_COLUMNS = ["book_id", "sheet_year", "row_idx"] + CELL_COLUMNS
+MONTHS = [f"m{m:02d}" for m in range(1, 13)]  # month columns of block rows
 
 
 def sheet_grid(lines: DataFrame) -> DataFrame:
@@ -74,6 +76,13 @@ def in_progress() -> Column:
     return (F.year("vintage") == F.col("sheet_year")) & (F.month("vintage") != 12)
 
 
+def newest_downloads(downloads: DataFrame, *groups: str) -> DataFrame:
+    """The preferred download of each ``(book_id, sheet_year)``, or of each in every group."""
+    keys = [*groups, "book_id", "sheet_year"]
+    return downloads.groupBy(*keys).agg(F.max(_rank()).alias("best")).select(
+        *keys, "best.fetch_id", "best.vintage", "best.fetched_at")
+
+
 def choose_sheets(lines: DataFrame, fetches: DataFrame, *,
                   year_from: int | None = None, year_to: int | None = None,
                   skip_in_progress: bool = True) -> DataFrame:
@@ -84,12 +93,7 @@ def choose_sheets(lines: DataFrame, fetches: DataFrame, *,
     vintage falls in the sheet's own year before December (the year is not
     finished). Columns: book_id, sheet_year, fetch_id, vintage, fetched_at.
     """
-    best = (
-        _downloads_with_lines(lines, fetches)
-        .groupBy("book_id", "sheet_year")
-        .agg(F.max(_rank()).alias("best"))
-        .select("book_id", "sheet_year", "best.fetch_id", "best.vintage", "best.fetched_at")
-    )
+    best = newest_downloads(_downloads_with_lines(lines, fetches))
     if skip_in_progress:
         best = best.where(~in_progress())
     if year_from is not None:
@@ -110,17 +114,19 @@ def choose_sheets_per_vintage(lines: DataFrame, fetches: DataFrame) -> DataFrame
     )
 
 
-def chosen_lines(lines: DataFrame, chosen: DataFrame, copies: bool = False) -> DataFrame:
+def chosen_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """The distinct lines of the chosen downloads, keyed by
-    ``(book_id, sheet_year, row_idx)``, with the chosen vintage. With
-    ``copies`` repeated lines stay, for callers to whom they make no difference."""
+    ``(book_id, sheet_year, row_idx)``, with the chosen vintage.
+
+    ``chosen`` has a few numbers per workbook and sheet year. It is broadcast,
+    since a shuffled join would move and sort the text of every download."""
     picked = chosen.select("fetch_id", "sheet_year", "vintage")
-    found = (
+    return (
         lines.select("fetch_id", "book_id", "row_idx", *CELL_COLUMNS)
-        .join(picked, "fetch_id")
+        .join(F.broadcast(picked), "fetch_id")
         .select("book_id", "sheet_year", "row_idx", "fetch_id", "vintage", *CELL_COLUMNS)
+        .distinct()
     )
-    return found if copies else found.distinct()
 
 
 def latest_sheet_lines(lines: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -179,7 +185,7 @@ def quarantined_lines(selected: DataFrame, books: DataFrame) -> DataFrame:
 
 def block_rows(selected: DataFrame, books: DataFrame) -> DataFrame:
     """Roll-up and store lines with named columns, cells as stored."""
-    months = [F.col(c).alias(f"m{i + 1:02d}") for i, c in enumerate(MONTH_CELLS)]
+    months = [F.col(c).alias(m) for c, m in zip(MONTH_CELLS, MONTHS)]
     return (
         data_lines(selected, books)
         .where(F.col("block").isNotNull())
@@ -190,20 +196,20 @@ def block_rows(selected: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def readable_block_rows(selected: DataFrame, books: DataFrame) -> DataFrame:
-    """Block rows minus quarantined lines: the filter is computed inline, so
-    excluding bad lines costs no join."""
+    """Block rows minus quarantined lines, with months and total as numbers
+    (NULL for markers). The filter is computed inline, so excluding bad lines
+    costs no join."""
     readable = F.lit(True)
-    for i in range(12):
-        readable = readable & is_readable_month(f"m{i + 1:02d}")
-    return block_rows(selected, books).where(readable)
+    for m in MONTHS:
+        readable = readable & is_readable_month(m)
+    return block_rows(selected, books).where(readable).withColumns({c: cell_to_sales(c) for c in [*MONTHS, "total"]})
 
 
 def unpivot_months(rows: DataFrame, *, keep: list[str]) -> DataFrame:
-    """One row per line and month: ``sales_date`` is the first of the month
-    of the sheet year, ``sales`` the parsed cell (NULL for markers)."""
+    """One row per readable line and month: ``sales_date`` is the first of
+    the month of the sheet year, ``sales`` the month's number."""
     cells = F.array(*[
-        F.struct(F.lit(m).alias("month"), cell_to_sales(f"m{m:02d}").alias("sales"))
-        for m in range(1, 13)
+        F.struct(F.lit(i + 1).alias("month"), F.col(m).alias("sales")) for i, m in enumerate(MONTHS)
     ])
     return (
         rows.select(*keep, "sheet_year", F.inline(cells))
@@ -236,5 +242,5 @@ def published_totals(rows: DataFrame) -> DataFrame:
         F.col("sheet_year").alias("year"),
         F.when(F.col("block") == "store", clean_code("code")).alias("cat_code"),
         clean_name("name").alias("cat_name"),
-        cell_to_sales("total").alias("annual_sales"),
+        F.col("total").alias("annual_sales"),
     )

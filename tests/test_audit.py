@@ -100,3 +100,10 @@ def test_layout_check_leaves_month_cells_behind(history, capsys):
     downloads.layout_check(i.sheet_lines, i.fetches, i.books, i.category_tree).explain()
     plan = capsys.readouterr().out.splitlines()
     assert not [line for line in plan if "HashAggregate(" in line and "c13#" in line]
+
+
+def test_text_of_sheets_stays_where_it_is_read(history, capsys):
+    audit.values_by_vintage(history[1], ("store",)).explain()
+    plan = capsys.readouterr().out
+    # Downloads meet lines that are cut down to numbers, and only their side is hashed.
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin [fetch_id" not in plan[:plan.index("ShuffledHashJoin")]
