@@ -22,12 +22,13 @@ from ..sources import sheets
 from ..sources.tables import SCHEMAS, read_table
 
 LATEST_COLUMNS = ["book_id", "sheet_year", "row_idx", "fetch_id", "vintage"] + CELL_COLUMNS
-_LATEST_SCHEMA = T.StructType(
+_LINES_SCHEMA = T.StructType(
     [T.StructField("book_id", T.LongType()), T.StructField("sheet_year", T.IntegerType()),
      T.StructField("row_idx", T.IntegerType()), T.StructField("fetch_id", T.LongType()),
-     T.StructField("vintage", T.DateType()), T.StructField("fetched_at", T.TimestampNTZType())]
+     T.StructField("fetched_at", T.TimestampNTZType())]
     + [T.StructField(c, T.StringType()) for c in CELL_COLUMNS]
 )
+_DOWNLOADS = "book_id bigint, sheet_year int, fetch_id bigint, fetched_at timestamp_ntz"
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str,
@@ -58,10 +59,12 @@ class LatestSheetUpsert:
     the best download seen so far (newest vintage, then latest download,
     then largest id).
 
-    Each batch adds its lines, and ``current`` picks those of the best
-    downloads, so a late, older vintage never replaces a newer one.
+    Each batch adds its lines as they are, and beside them its downloads with
+    their vintages. ``current`` picks the lines of the best downloads, so a
+    late, older vintage never replaces a newer one, and the text of a line
+    moves only once it is picked.
 
-    ``fetches`` returns the download records as they are now. Lines whose
+    ``fetches`` returns the download records as they are now. Downloads whose
     record has not arrived wait beside the result, in one folder per batch,
     and come back with the next batch.
     """
@@ -70,33 +73,33 @@ class LatestSheetUpsert:
         self.spark = spark
         self.fetches = fetches
         self.result = result
+        self.downloads = f"{result}-downloads"
         self.waiting = f"{result}-waiting"
 
     def current(self) -> DataFrame:
-        lines = self.spark.read.schema(_LATEST_SCHEMA).parquet(self.result)
-        rank = F.struct("vintage", "fetched_at", "fetch_id")
-        best = lines.groupBy("book_id", "sheet_year").agg(F.max(rank).alias("_best")).select(
-            "book_id", "sheet_year", F.col("_best.fetch_id").alias("fetch_id"))
-        return lines.join(best, ["book_id", "sheet_year", "fetch_id"], "left_semi").distinct()
+        lines = self.spark.read.schema(_LINES_SCHEMA).parquet(self.result)
+        downloads = self.spark.read.schema(f"{_DOWNLOADS}, vintage date").parquet(self.downloads)
+        best = sheets.newest_downloads(downloads).drop("fetched_at")
+        return lines.join(F.broadcast(best), ["book_id", "sheet_year", "fetch_id"]).distinct()
 
     def ensure_table(self) -> None:
-        self.spark.createDataFrame([], _LATEST_SCHEMA).write.mode("append").parquet(self.result)
+        self.spark.createDataFrame([], _LINES_SCHEMA).write.mode("append").parquet(self.result)
+        self.spark.createDataFrame([], f"{_DOWNLOADS}, vintage date").write.mode("append").parquet(self.downloads)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("sheet_year", sheet_year("sheet_name")).select(*_LINES_SCHEMA.fieldNames())
+        lines.write.mode("append").parquet(self.result)
+        downloads = lines.select("book_id", "sheet_year", "fetch_id", "fetched_at").distinct()
         if batch_id > 0:
-            batch = batch.unionByName(
-                self.spark.read.schema(batch.schema).parquet(f"{self.waiting}/batch={batch_id - 1}"))
+            downloads = downloads.unionByName(
+                self.spark.read.schema(_DOWNLOADS).parquet(f"{self.waiting}/batch={batch_id - 1}"))
         fetches = self.fetches().select("fetch_id", "vintage", "http_status")
-        # The batch is read several times below, its files only once.
-        batch = batch.checkpoint(eager=True)
-        (batch.join(fetches, "fetch_id", "left_anti")
-         .write.mode("append").parquet(f"{self.waiting}/batch={batch_id}"))
-        arrived = (
-            batch.join(fetches.where(F.col("http_status") == 200), "fetch_id")
-            .select("book_id", sheet_year("sheet_name").alias("sheet_year"), "row_idx",
-                    "fetch_id", "vintage", "fetched_at", *CELL_COLUMNS)
-        )
-        arrived.write.mode("append").parquet(self.result)
+        # Taken once, so that a record that arrives meanwhile is not missed by both writes.
+        found = downloads.join(fetches.withColumn("_known", F.lit(True)), "fetch_id", "left").checkpoint(eager=True)
+        waiting = found.where(F.col("_known").isNull()).drop("_known", "vintage", "http_status")
+        waiting.write.mode("append").parquet(f"{self.waiting}/batch={batch_id}")
+        arrived = found.where(F.col("http_status") == 200).drop("_known", "http_status")
+        arrived.write.mode("append").parquet(self.downloads)
 
 
 def start_sheet_ingest(spark: SparkSession, landing: str, fetches: Callable[[], DataFrame], paths: StreamPaths,

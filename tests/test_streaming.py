@@ -3,6 +3,7 @@ with a stop and restart in between, end with the batch job's result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -101,3 +102,18 @@ def test_lines_wait_for_their_download_record(spark, small_dir, scratch):
     sink(lines.limit(0), 1)
     want = extract.latest_sheet_selection(spark, small_dir)
     assert compare(sink.current().select(*ingest.LATEST_COLUMNS).toPandas(), want.toPandas()) == []
+
+
+def test_only_downloads_wait_for_their_record(spark, scratch):
+    at = dt.datetime(2018, 1, 1)
+    lines = spark.createDataFrame([(5, 1, "2017", at, row, *["1"] * 15) for row in (1, 2)], SCHEMAS["sheet_lines"])
+    record = spark.createDataFrame([(5, 1, "2017", at.date(), at, at, 200)], SCHEMAS["fetches"])
+    known = [record.limit(0)]
+    sink = ingest.LatestSheetUpsert(spark, lambda: known[0], f"{scratch}/result")
+    sink.ensure_table()
+    sink(lines, 0)
+    assert sink.current().count() == 0
+    assert "c0" not in spark.read.parquet(f"{sink.waiting}/batch=0").columns
+    known[0] = record
+    sink(lines.limit(0), 1)
+    assert sorted(r["row_idx"] for r in sink.current().collect()) == [1, 2]
