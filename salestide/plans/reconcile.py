@@ -55,9 +55,8 @@ def combined_count(ex: Extraction, combined: DataFrame, years: DataFrame | None
 
 def store_count(ex: Extraction, store: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """Stored against extracted and kept store rows, in all covered years or ``years``."""
-    dropped = gaps.with_actions(ex.store, fill=False, tasks=ex.tasks).where(F.col("action") == "drop")
     return checks.count_check(
-        "store_count", expected=[(ex.store, 1), (dropped, -1)],
+        "store_count", expected=[(ex.store, 1), (gaps.rows_to_drop(ex.store), -1)],
         actual=[(_in_scope(store, covered_years(ex) if years is None else years), 1)])
 
 
