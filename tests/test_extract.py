@@ -8,6 +8,7 @@ import pytest
 from test_stored import write_tables
 
 from salestide.plans import extract
+from salestide.sources import tables
 
 NEWEST, OLDER, FAILED, UNFINISHED = 10, 11, 12, 13
 VINTAGE = {NEWEST: dt.date(2019, 3, 1), OLDER: dt.date(2019, 1, 1), FAILED: dt.date(2019, 4, 1),
@@ -121,3 +122,10 @@ def test_extraction_has_all_three_kinds(spark, workbook):
     expected = [("combined", 1, 2018, None, *r) for r in COMBINED] + [("store", 1, 2018, *r) for r in STORE]
     expected += [("total", 1, 2018, code, name, None, total) for code, name, total in TOTALS]
     assert rows(extract.extract_sales(spark, workbook)) == expected
+
+
+def test_lines_are_dealt_out_in_proportion_to_the_table(spark, workbook, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1)
+    selected = extract.extraction(tables.Inputs(spark, workbook)).selected
+    assert selected.rdd.getNumPartitions() == len(LINES)
+    assert selected.where(f"fetch_id = {NEWEST}").count() == 8  # the copy of a line is gone
