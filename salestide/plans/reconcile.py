@@ -19,13 +19,12 @@ from .stored import union_annual_totals_of
 TOTALS_KEY = ["book_id", "year", "cat_name"]
 
 
-def _years(df: DataFrame) -> DataFrame:
-    return df.select("book_id", F.year("sales_date").alias("year")).distinct()
+def covered_years(ex: Extraction, block: str | None = None) -> DataFrame:
+    """Every (book_id, year) of which the extraction has a row, of one ``block`` if given.
 
-
-def covered_years(ex: Extraction) -> DataFrame:
-    """Every (book_id, year) of which the extraction has a row."""
-    return _years(ex.store).unionByName(_years(ex.combined)).distinct()
+    A line's months all lie in its sheet's year, so lines are compared, not months."""
+    rows = ex.rows if block is None else ex.rows.where(F.col("block") == block)
+    return rows.select("book_id", F.col("sheet_year").alias("year")).distinct()
 
 
 def _in_scope(stored: DataFrame, years: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def replaced_rows_report(ex: Extraction, store: DataFrame, combined: DataFrame)
     Unlike the full report it leaves out years of which the extraction has
     rows for the other table only: those keep their older rows.
     """
-    return combined_count(ex, combined, _years(ex.combined)).unionByName(store_count(ex, store, _years(ex.store)))
+    return combined_count(ex, combined, covered_years(ex, "combined")).unionByName(
+        store_count(ex, store, covered_years(ex, "store")))
 
 
 # Jobs --------------------------------------------------------------------------

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from test_stored import write_tables
 
-from salestide.plans import extract
+from salestide.plans import extract, reconcile
 from salestide.sources import tables
 
 NEWEST, OLDER, FAILED, UNFINISHED = 10, 11, 12, 13
@@ -129,3 +130,9 @@ def test_lines_are_dealt_out_in_proportion_to_the_table(spark, workbook, monkeyp
     selected = extract.extraction(tables.Inputs(spark, workbook)).selected
     assert selected.rdd.getNumPartitions() == len(LINES)
     assert selected.where(f"fetch_id = {NEWEST}").count() == 8  # the copy of a line is gone
+
+
+def test_covered_years_are_found_without_making_months(spark, workbook):
+    ex = replace(extract.extraction(tables.Inputs(spark, workbook)), store=None, combined=None)
+    for block in (None, "store", "combined"):
+        assert rows(reconcile.covered_years(ex, block)) == [(1, 2018)]
